@@ -34,7 +34,7 @@ def feed_schema_drift(accepted: DataFrame) -> DataFrame:
     """
     typed = accepted.select(
         "file_name",
-        F.expr("variant_get(parse_json(value), '$', 'map<string,variant>')").alias("vm"),
+        F.expr("try_variant_get(try_parse_json(value), '$', 'map<string,variant>')").alias("vm"),
         F.from_json("value", "map<string,string>", {"allowSingleQuotes": "false"}).alias("sm"),
     )
     pairs = typed.select("file_name", "sm", F.explode("vm").alias("key", "v"))

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bookpulse.session import checkpoint_base
+
 _LOCAL_BITS = 33
 
 
@@ -23,6 +25,7 @@ def global_ordinal(df: DataFrame, order: Sequence[Column], name: str = "ordinal"
                    partitions: int | None = None, checkpoint: bool = True) -> DataFrame:
     """Add a 1-based position of each row in ``order`` (which must be total)."""
     spark = df.sparkSession
+    checkpoint_base(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())

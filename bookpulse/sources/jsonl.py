@@ -82,13 +82,19 @@ def jsonl_infer(spark: SparkSession, text_path: str) -> DataFrame:
     their keys' union, and a mix that fits no single type gives string
     holding each value's JSON text.  Inference scans every record.
     """
-    return (
+    inferred = (
         spark.read.option("samplingRatio", "1.0")
         .option("allowSingleQuotes", "false")
         .option("allowNonNumericNumbers", "false")
         .option("mode", "PERMISSIVE")
         .json(text_path)
     )
+    return inferred.select(*sorted(inferred.columns, key=name_order))
+
+
+def name_order(name: str) -> str:
+    """Sort key of column names: code-point order with ``_`` before letters and digits."""
+    return name.replace("_", "\x00")
 
 
 def write_json_text(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
