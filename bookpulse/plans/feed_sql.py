@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB) for the feed jobs."""
 
-from bookpulse.plans.sql_fragments import FEED, LAYERS, int_part, round2, strict_date
+from bookpulse.plans.sql_fragments import (FEED, LAYERS, RECORD_COLUMNS, int_part, round2,
+                                           strict_date)
 
 FEED_REJECTED_LINES = f"""
 WITH {FEED}
@@ -42,7 +43,7 @@ FROM r GROUP BY asin
 LATE_REVIEW_FLAGS = f"""
 WITH {FEED}
 SELECT line_id, to_timestamp(unixReviewTime) AS event_time, received_at,
-       COALESCE(epoch_us(received_at) - unixReviewTime * 1000000 > 30 * 86400 * 1000000, TRUE)
+       COALESCE(epoch_us(received_at) - unixReviewTime * 1000000 > 30::BIGINT * 86400 * 1000000, TRUE)
          AS late
 FROM records
 """
@@ -98,3 +99,25 @@ SELECT file_name, key,
        COUNT(*) AS records
 FROM kv GROUP BY ALL
 """
+
+JSONL_RECORDS = f"""
+WITH {FEED}
+SELECT line_id, {RECORD_COLUMNS} FROM records
+"""
+
+STREAMED_RECORDS = f"""
+WITH {FEED}
+SELECT line_id, received_at, {RECORD_COLUMNS} FROM records
+"""
+
+BATCHED_RECORDS = f"""
+WITH {FEED}
+SELECT line_id, CAST(1 + (ROW_NUMBER() OVER (ORDER BY received_at, line_id) - 1) // 100000
+                     AS INTEGER) AS batch_id,
+       {RECORD_COLUMNS}
+FROM records
+"""
+
+BATCH_RANGE_1_TO_89 = f"""
+SELECT * FROM ({BATCHED_RECORDS}) WHERE batch_id BETWEEN 1 AND 89
+"""

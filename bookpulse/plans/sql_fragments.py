@@ -115,8 +115,13 @@ def _json_field(name: str, kind: str) -> str:
         return f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(j->>{path} AS BIGINT) END AS {name}"
     if kind == "boolean":
         return f"CASE WHEN {t} = 'BOOLEAN' THEN CAST(j->>{path} AS BOOLEAN) END AS {name}"
-    if kind == "int_pair":
-        return (f"CASE WHEN {t} = 'ARRAY' THEN TRY_CAST(j->'$.{name}' AS INTEGER[]) END AS {name}")
+    if kind == "int_array":
+        return f"CASE WHEN {t} = 'ARRAY' THEN TRY_CAST(j->'$.{name}' AS INTEGER[]) END AS {name}"
+    if kind == "string_array":
+        return f"CASE WHEN {t} = 'ARRAY' THEN TRY_CAST(j->'$.{name}' AS VARCHAR[]) END AS {name}"
+    if kind == "string_map":
+        return (f"CASE WHEN {t} = 'OBJECT' THEN TRY_CAST(j->'$.{name}' AS MAP(VARCHAR, VARCHAR)) "
+                f"END AS {name}")
     raise ValueError(kind)
 
 
@@ -137,13 +142,22 @@ records AS (
   SELECT line_id, file_name, received_at, t,
          {_json_field('asin', 'string')},
          {_json_field('reviewerID', 'string')},
+         {_json_field('reviewerName', 'string')},
          {_json_field('star_rating', 'double')},
-         {_json_field('votes', 'int_pair')},
+         {_json_field('votes', 'int_array')},
          {_json_field('vote', 'string')},
          {_json_field('verified', 'boolean')},
          {_json_field('review_date', 'string')},
          {_json_field('unixReviewTime', 'bigint')},
          {_json_field('summary', 'string')},
-         {_json_field('reviewText', 'string')}
+         {_json_field('reviewText', 'string')},
+         {_json_field('style', 'string_map')},
+         {_json_field('image', 'string_array')},
+         {_json_field('vine', 'string')}
   FROM parsed
 )"""
+
+RECORD_COLUMNS = (
+    "asin, reviewerID, reviewerName, star_rating, votes, vote, verified, review_date, "
+    "unixReviewTime, summary, reviewText, style, image, vine"
+)
