@@ -21,7 +21,9 @@ def read_mart(spark: SparkSession, gold_base: str, mart: str) -> DataFrame:
     INT type and lets an empty table read as an empty DataFrame.
     """
     path = f"{gold_base.rstrip('/')}/{mart}"
-    return spark.read.schema(MART_SCHEMAS[mart]).option("basePath", path).parquet(path)
+    schema = MART_SCHEMAS[mart]
+    df = spark.read.schema(schema).option("basePath", path).parquet(path)
+    return df.select(*schema.fieldNames())
 
 
 def gold_views(spark: SparkSession, gold_base: str) -> dict[str, DataFrame]:
