@@ -12,6 +12,8 @@ from bookpulse.functions.parse import (
 from bookpulse.functions.numeric import pct, round2
 from bookpulse.functions.jsonl import (
     JSON_OPTIONS,
+    accepted,
+    as_record_array,
     is_single_json_object,
     trim_ws,
 )

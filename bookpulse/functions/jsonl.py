@@ -1,17 +1,25 @@
-"""Acceptance of JSON-lines text.
+"""Acceptance and parsing of JSON-lines text.
 
 A line is a record when, once trimmed of spaces, tabs, CR and LF, it is
-exactly one JSON object in standard syntax.  The check runs in the JVM:
-the text is parsed once wrapped as the only element of an array and once
-as the value of an object.  Any text after the first complete object
-breaks one of the two wrappers (or adds an array element), so both
-parsing and ``size == 1`` together reject trailing text.  Line text is
-only ever parsed as data, never evaluated.
+exactly one JSON object in standard syntax.  The check runs in the JVM
+with two strict parses:
+
+* the text wrapped as ``[text]`` and parsed as an array of objects: this
+  fails on syntax errors, on non-objects and on most trailing text, and
+  yields the record itself (a field whose JSON type does not fit its
+  column is NULL on its own);
+* the text wrapped as ``{"v": text}`` and parsed with an empty struct
+  schema, which skips values without building them and fails when text
+  after the object closes the array wrapper early (such as ``]``).
+
+Accepted means the first parse gives exactly one element and the second
+succeeds.  Line text is only ever parsed as data, never evaluated.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
+from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
 
 # Standard JSON only: no single quotes, no NaN or Infinity, no comments.
@@ -23,24 +31,33 @@ JSON_OPTIONS = {
     "allowUnquotedFieldNames": "false",
 }
 
-_EDGE_WS = r"^[ \t\r\n]+|[ \t\r\n]+$"
+EDGE_WHITESPACE = " \t\r\n"
 
 
 def trim_ws(c: Column) -> Column:
     """Remove leading and trailing spaces, tabs, CR and LF."""
-    return F.regexp_replace(c, _EDGE_WS, "")
+    return F.btrim(c, F.lit(EDGE_WHITESPACE))
+
+
+def as_record_array(trimmed: Column, schema: StructType | None = None) -> Column:
+    """Parse ``[trimmed]`` as an array of objects of ``schema`` (no fields if None)."""
+    element = schema.simpleString() if schema is not None else "struct<>"
+    return F.from_json(F.concat(F.lit("["), trimmed, F.lit("]")), f"array<{element}>",
+                       JSON_OPTIONS)
+
+
+def closes_cleanly(trimmed: Column) -> Column:
+    """True when ``{"v": trimmed}`` parses, skipping values without building them."""
+    wrapped = F.from_json(F.concat(F.lit('{"v":'), trimmed, F.lit("}")),
+                          "struct<v:struct<>>", JSON_OPTIONS)
+    return wrapped["v"].isNotNull()
+
+
+def accepted(records: Column, trimmed: Column) -> Column:
+    """True when ``records`` (from ``as_record_array``) holds one object and it closes cleanly."""
+    return F.coalesce((F.size(records) == 1) & closes_cleanly(trimmed), F.lit(False))
 
 
 def is_single_json_object(trimmed: Column) -> Column:
     """True when ``trimmed`` is exactly one JSON object, else False."""
-    as_array = F.from_json(
-        F.concat(F.lit("["), trimmed, F.lit("]")), "array<string>", JSON_OPTIONS)
-    as_field = F.from_json(
-        F.concat(F.lit('{"v":'), trimmed, F.lit("}")), "struct<v:string>",
-        JSON_OPTIONS)
-    ok = (
-        trimmed.startswith("{")
-        & (F.size(as_array) == 1)
-        & as_field["v"].isNotNull()
-    )
-    return F.coalesce(ok, F.lit(False))
+    return accepted(as_record_array(trimmed), trimmed)

@@ -85,8 +85,8 @@ def unified_reviews(silver: DataFrame, feed_records: DataFrame) -> DataFrame:
         F.lit("feed").alias("source"),
         "asin", "reviewerID", "star_rating",
         strict_date("review_date").alias("review_date"),
-        F.when(two, F.col("votes")[0]).otherwise(int_part("vote")).alias("helpful_votes"),
-        F.when(two, F.col("votes")[1]).alias("total_votes"),
+        F.when(two, F.get(F.col("votes"), 0)).otherwise(int_part("vote")).alias("helpful_votes"),
+        F.when(two, F.get(F.col("votes"), 1)).alias("total_votes"),
         "verified",
         F.col("summary").alias("headline"),
         F.col("reviewText").alias("body"),

@@ -13,11 +13,11 @@ their id and text, for a quarantine.  No line is ever evaluated as code.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bookpulse.functions import JSON_OPTIONS, is_single_json_object, trim_ws
+from bookpulse.functions.jsonl import accepted, as_record_array, trim_ws
 from bookpulse.schemas import FEED_RECORD
 
 BLANK, RECORD, REJECTED = "blank", "record", "rejected"
@@ -34,29 +34,30 @@ def read_feed_files(spark: SparkSession, path: str, partitions: int | None = Non
     return lines.repartition(partitions) if partitions else lines.repartition()
 
 
-def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``trimmed`` text and ``kind`` (blank, record or rejected)."""
-    trimmed = trim_ws(F.col(line_col))
-    return lines.withColumn("trimmed", trimmed).withColumn(
+def classify_lines(lines: DataFrame, line_col: str = "line",
+                   schema: StructType | None = None) -> DataFrame:
+    """Add ``trimmed`` text, ``kind`` (blank, record or rejected) and, given a
+    schema, the parsed ``record`` of accepted lines."""
+    staged = lines.withColumn("trimmed", trim_ws(F.col(line_col)))
+    staged = staged.withColumn("_arr", as_record_array(F.col("trimmed"), schema))
+    out = staged.withColumn(
         "kind",
         F.when(F.col("trimmed") == "", F.lit(BLANK))
-        .when(is_single_json_object(F.col("trimmed")), F.lit(RECORD))
+        .when(accepted(F.col("_arr"), F.col("trimmed")), F.lit(RECORD))
         .otherwise(F.lit(REJECTED)),
     )
-
-
-def parse_record(trimmed: Column, schema: StructType = FEED_RECORD) -> Column:
-    return F.from_json(trimmed, schema, JSON_OPTIONS)
+    if schema is not None:
+        out = out.withColumn("record", F.get(F.col("_arr"), 0))
+    return out.drop("_arr")
 
 
 def jsonl_scan(lines: DataFrame, schema: StructType = FEED_RECORD,
                keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """Records of accepted lines: the ``keep`` columns, then the schema's columns."""
-    classified = classify_lines(lines)
+    classified = classify_lines(lines, schema=schema)
     return (
         classified.filter(F.col("kind") == RECORD)
-        .select(*keep, parse_record(F.col("trimmed"), schema).alias("r"))
-        .select(*keep, *[F.col("r")[f.name].alias(f.name) for f in schema.fields])
+        .select(*keep, *[F.col("record")[f.name].alias(f.name) for f in schema.fields])
     )
 
 
