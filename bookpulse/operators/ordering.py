@@ -22,14 +22,14 @@ _LOCAL_BITS = 33
 
 
 def global_ordinal(df: DataFrame, order: Sequence[Column], name: str = "ordinal",
-                   partitions: int | None = None, checkpoint: bool = True) -> DataFrame:
+                   partitions: int | None = None, checkpoint: bool = False) -> DataFrame:
     """Add a 1-based position of each row in ``order`` (which must be total)."""
     spark = df.sparkSession
-    checkpoint_base(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
     if checkpoint:
+        checkpoint_base(spark)
         tagged = tagged.checkpoint(eager=True)
     pid = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
