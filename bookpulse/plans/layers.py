@@ -8,6 +8,7 @@ raw review text is never read by a job that only needs keys and ratings.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bookpulse import tables
 from bookpulse.operators import clean, marts
@@ -19,8 +20,14 @@ def landed_bronze(spark: SparkSession, base: str) -> DataFrame:
 
 
 def silver(spark: SparkSession, base: str) -> DataFrame:
-    """Silver rows of the raw dump."""
-    return clean.silver_reviews(landed_bronze(spark, base))
+    """Silver rows of the raw dump.
+
+    Rows whose id would land as NULL (NULL or empty text) are filtered on
+    the raw column first, a predicate the Parquet reader can apply itself.
+    """
+    raw = tables.raw_reviews(spark, base)
+    has_id = F.col("review_id").isNotNull() & (F.col("review_id") != F.lit(""))
+    return clean.silver_reviews(clean.as_landed(raw.filter(has_id)))
 
 
 def keyed_silver(spark: SparkSession, base: str) -> DataFrame:
