@@ -2,9 +2,10 @@
 
 Both are iterative joins and aggregations over the edge table, with the
 working labels or scores checkpointed each round so lineage stays short
-and a lost executor only recomputes one round.  Each round is a join of
-edges with one row per node; a node with very many edges is a skewed join
-key, which adaptive query execution splits across tasks.
+and a lost executor only recomputes one round.  Each round joins edges
+with one row per node; a node with very many edges (a product with a
+third of all reviews) would be a skewed join key, so these joins are
+salted by the edge's other end.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bookpulse.operators.skew import salted_join
 from bookpulse.session import checkpoint_base
 
 
@@ -39,11 +41,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     reviewers = None
     for _ in range(max_rounds):
         reviewers = (
-            edges.join(products, "p").groupBy("r").agg(F.min("label").alias("label"))
+            salted_join(edges, products, ["p"], ["r"]).groupBy("r").agg(F.min("label").alias("label"))
             .checkpoint(eager=True)
         )
         updated = (
-            edges.join(reviewers, "r").groupBy("p").agg(F.min("label").alias("label"))
+            salted_join(edges, reviewers, ["r"], ["p"]).groupBy("p").agg(F.min("label").alias("label"))
             .checkpoint(eager=True)
         )
         changed = (
@@ -92,7 +94,7 @@ def trust_scores(silver: DataFrame, rounds: int = 10, tolerance: float = 1e-6) -
     trust = links.select("rid").distinct().withColumn("trust", F.lit(1.0)).checkpoint(eager=True)
     scores = None
     for _ in range(rounds):
-        weighted = links.join(trust.select("rid", "trust"), "rid")
+        weighted = salted_join(links, trust.select("rid", "trust"), ["rid"], ["pid"])
         scores = (
             weighted.groupBy("pid").agg(
                 (F.sum(F.col("trust") * F.col("rating") * F.col("n"))
@@ -100,7 +102,7 @@ def trust_scores(silver: DataFrame, rounds: int = 10, tolerance: float = 1e-6) -
                 F.sum("n").alias("ratings"))
             .checkpoint(eager=True)
         )
-        gaps = links.join(scores.select("pid", "score"), "pid").groupBy("rid").agg(
+        gaps = salted_join(links, scores.select("pid", "score"), ["pid"], ["rid"]).groupBy("rid").agg(
             (F.sum(F.abs(F.col("rating") - F.col("score")) * F.col("n")) / F.sum("n")).alias("gap"),
             F.sum("n").alias("ratings"))
         new_trust = gaps.select("rid", (F.lit(1.0) / (F.lit(1.0) + F.col("gap"))).alias("trust"),

@@ -53,31 +53,37 @@ def exact_group_quantiles(df: DataFrame, group: Sequence[str], value: str,
 
     The q-quantile of sorted values v0..v(m-1) lies at position q*(m-1),
     interpolated between its two neighbours.  Rows are globally numbered in
-    (group, value) order; a group's rank is its ordinal minus the group's
-    first ordinal, and only the rows at the needed ranks are kept.
+    (group, value) order, so a group's k-th smallest value is the row at
+    ordinal first + k.  Only the needed ordinals (two per group and q) are
+    joined back, on the unique ordinal: a group holding most of the rows
+    neither meets one task in a join nor in a sort.
     """
+    group = list(group)
     vals = df.select(*group, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
     order = [F.col(g).asc_nulls_first() for g in group] + [F.col("_v")]
     numbered = global_ordinal(vals, order, "_ord")
     firsts = numbered.groupBy(*group).agg(F.min("_ord").alias("_first"),
                                           F.count(F.lit(1)).alias("records"))
-    ranked = numbered.join(firsts, list(group), "inner").withColumn(
-        "_rank", F.col("_ord") - F.col("_first"))
-    out = firsts.select(*group, "records")
-    for q, label in zip(qs, names):
+    wanted = []
+    for i, q in enumerate(qs):
         pos = F.lit(float(q)) * (F.col("records") - 1)
-        needs = firsts.select(*group, F.floor(pos).alias("_lo"), F.ceil(pos).alias("_hi"),
-                              (pos - F.floor(pos)).alias("_frac"))
-        picked = (
-            ranked.join(needs, list(group), "inner")
-            .filter((F.col("_rank") == F.col("_lo")) | (F.col("_rank") == F.col("_hi")))
-            .groupBy(*group).agg(
-                F.max(F.when(F.col("_rank") == F.col("_lo"), F.col("_v"))).alias("_vlo"),
-                F.max(F.when(F.col("_rank") == F.col("_hi"), F.col("_v"))).alias("_vhi"),
-                F.first("_frac").alias("_frac"),
-            )
-            .select(*group, (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac"))
-                    .alias(label))
-        )
-        out = out.join(picked, list(group), "left")
-    return out
+        wanted.append(F.struct(F.lit(i).alias("qi"), F.floor(pos).alias("lo"),
+                               F.ceil(pos).alias("hi"), (pos - F.floor(pos)).alias("frac")))
+    needs = firsts.select(*group, "_first", F.explode(F.array(*wanted)).alias("w"))
+    ends = needs.select(
+        *group, "w.qi", "w.frac",
+        F.explode(F.array(
+            F.struct(F.lit(0).alias("side"), (F.col("_first") + F.col("w.lo")).alias("_ord")),
+            F.struct(F.lit(1).alias("side"), (F.col("_first") + F.col("w.hi")).alias("_ord")),
+        )).alias("e"),
+    ).select(*group, "qi", "frac", "e.side", "e._ord")
+    picked = ends.join(numbered.select("_ord", "_v"), "_ord").groupBy(*group, "qi").agg(
+        F.max(F.when(F.col("side") == 0, F.col("_v"))).alias("_vlo"),
+        F.max(F.when(F.col("side") == 1, F.col("_v"))).alias("_vhi"),
+        F.first("frac").alias("frac"),
+    ).select(*group, "qi", (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("frac"))
+             .alias("_q"))
+    pivoted = picked.groupBy(*group).agg(*[
+        F.max(F.when(F.col("qi") == i, F.col("_q"))).alias(label) for i, label in enumerate(names)
+    ])
+    return firsts.select(*group, "records").join(pivoted, group, "left")

@@ -115,7 +115,7 @@ def resume_batch_append(spark: SparkSession, batches_path: str, union_path: str,
     done = batches.landed_batches(spark, log_path) if _exists(spark, log_path) else None
     pending = batches.batch_range_scan(spark, batches_path, start, end)
     if done is not None:
-        pending = pending.join(F.broadcast(done.distinct()), "batch_id", "left_anti")
+        pending = pending.join(done.distinct(), "batch_id", "left_anti")
     pending = pending.select(*BATCH_COLUMNS)
     parquet.partitions_overwrite(pending, union_path, ["batch_id"])
     newly = pending.select("batch_id").distinct()

@@ -120,7 +120,7 @@ def test_trust_scores_are_bounded(spark, sf001):
     rev = out.filter(F.col("entity") == "reviewer")
     prod = out.filter(F.col("entity") == "product")
     assert rev.filter((F.col("score") <= 0) | (F.col("score") > 1)).count() == 0
-    assert prod.filter((F.col("score") < 1) | (F.col("score") > 5)).count() == 0
+    assert prod.filter((F.col("score") < 1 - 1e-9) | (F.col("score") > 5 + 1e-9)).count() == 0
     assert rev.count() > 0 and prod.count() > 0
 
 
