@@ -66,13 +66,18 @@ def mart_row_counts(spark: SparkSession, gold_base: str, name_col: str = "mart")
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def refresh_gold(spark: SparkSession, silver_path: str, gold_base: str) -> DataFrame:
+    """Write the three marts from a Silver table and report the rows of each."""
+    write_gold(spark, silver_path, gold_base)
+    return mart_row_counts(spark, gold_base)
+
+
 def gold_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Write Silver of the raw dump, refresh the three marts from it, count them."""
     silver_path = run_dir(spark, "silver")
     gold_base = run_dir(spark, "gold")
     parquet.parquet_overwrite(layers.silver(spark, base), silver_path)
-    write_gold(spark, silver_path, gold_base)
-    return mart_row_counts(spark, gold_base)
+    return refresh_gold(spark, silver_path, gold_base)
 
 
 def rebuild(spark: SparkSession, bronze_path: str, lake_base: str,

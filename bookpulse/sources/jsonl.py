@@ -31,7 +31,21 @@ def read_feed_files(spark: SparkSession, path: str, partitions: int | None = Non
     """
     lines = spark.read.text(path).select(
         F.input_file_name().alias("file_name"), F.col("value").alias("line"))
-    return lines.repartition(partitions) if partitions else lines.repartition()
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return lines.repartition(n)
+
+
+def scan_feed_files(spark: SparkSession, path: str, schema: StructType = FEED_RECORD,
+                    partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Records and rejected lines of JSON-lines files (gzip or plain).
+
+    Returns (records with ``file_name`` and the schema's columns,
+    rejected lines with ``file_name`` and raw ``line``).  Blank lines are
+    neither.
+    """
+    lines = read_feed_files(spark, path, partitions)
+    records = jsonl_scan(lines, schema, keep=("file_name",))
+    return records, rejected_lines(lines)
 
 
 def classify_lines(lines: DataFrame, line_col: str = "line",

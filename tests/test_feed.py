@@ -130,3 +130,28 @@ def test_arrival_lag_quantiles_match_numpy(spark):
         assert g["records"] == len(lags)
         assert abs(g["p50_lag_seconds"] - float(np.quantile(lags, 0.5))) < 1e-6
         assert abs(g["p95_lag_seconds"] - float(np.quantile(lags, 0.95))) < 1e-6
+
+
+def test_union_widened_unites_drifting_batches(spark):
+    from bookpulse.sources.union import union_widened
+    a = spark.createDataFrame([(1,)], "a bigint")
+    b = spark.createDataFrame([(2.5,)], "a double")
+    c = spark.createDataFrame([(3, "x")], "a bigint, b string")
+    d = spark.createDataFrame([("z", (1,))], "a string, s struct<k:bigint>")
+    out = union_widened([a, b, c])
+    assert out.dtypes == [("a", "double"), ("b", "string")]
+    assert sorted(r["a"] for r in out.collect()) == [1.0, 2.5, 3.0]
+    mixed = union_widened([c, d])
+    assert dict(mixed.dtypes)["a"] == "string" and dict(mixed.dtypes)["s"] == "struct<k:bigint>"
+    assert sorted(r["a"] for r in mixed.collect()) == ["3", "z"]
+
+
+def test_scan_feed_files_reads_gzip(spark, tmp_path):
+    import gzip
+    path = tmp_path / "incoming"
+    path.mkdir()
+    with gzip.open(path / "a.jsonl.gz", "wt", encoding="utf-8") as f:
+        f.write("\n".join(LINES) + "\n")
+    records, rejected = jsonl.scan_feed_files(spark, str(path))
+    assert {r["asin"] for r in records.collect()} == {"A", "B", "G", "H"}
+    assert rejected.count() == 5
