@@ -6,6 +6,7 @@ whole-stage code generation and never leave the JVM.
 
 from bookpulse.functions.parse import (
     blank_to_null,
+    epoch_seconds_to_timestamp,
     int_part,
     strict_date,
 )

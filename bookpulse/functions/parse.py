@@ -39,3 +39,15 @@ def blank_to_null(c: str | Column) -> Column:
     """Empty text as NULL, which is how a landed tab-separated field reads."""
     c = _col(c)
     return F.when(c != F.lit(""), c)
+
+
+# Seconds since 1970 of 0001-01-01 and 9999-12-31 23:59:59 UTC: the span of
+# instants a timestamp holds without overflow.
+MIN_EPOCH_SECONDS = -62135596800
+MAX_EPOCH_SECONDS = 253402300799
+
+
+def epoch_seconds_to_timestamp(c: str | Column) -> Column:
+    """A timestamp from seconds since 1970 UTC; NULL outside years 1 to 9999."""
+    c = _col(c)
+    return F.when(c.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS), F.timestamp_seconds(c))

@@ -52,11 +52,11 @@ def rejection_training_rows(silver: DataFrame) -> DataFrame:
     )
 
 
-def fit_rejection_classifier(train: DataFrame, num_features: int = 1 << 18) -> PipelineModel:
+def fit_rejection_classifier(train: DataFrame, num_features: int = 1 << 16) -> PipelineModel:
     """Logistic regression on TF-IDF of headline and body words."""
     pipeline = Pipeline(stages=[
         *_text_stages("text", "features", num_features),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100,
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=30,
                            regParam=0.01, elasticNetParam=0.0),
     ])
     return pipeline.fit(train.withColumn("label", F.col("rejected").cast("double")))

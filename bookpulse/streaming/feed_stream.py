@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from bookpulse.functions import pct, round2, strict_date
+from bookpulse.functions import epoch_seconds_to_timestamp, pct, round2, strict_date
 from bookpulse.sources import jsonl
 from bookpulse.schemas import FEED_RECORD_COLUMNS
 
@@ -154,10 +154,11 @@ def late_flag(records: DataFrame, lateness_days: int = 30) -> DataFrame:
     Late when the event time is unknown or the arrival is more than
     ``lateness_days`` after it; exactly that gap is on time.
     """
-    gap = F.unix_micros("received_at") - F.col("unixReviewTime") * F.lit(1_000_000)
+    event_time = epoch_seconds_to_timestamp("unixReviewTime")
+    gap = F.unix_micros("received_at") - F.unix_micros(event_time)
     limit = F.lit(lateness_days * 86_400 * 1_000_000)
     return records.select(
-        "line_id", F.timestamp_seconds("unixReviewTime").alias("event_time"), "received_at",
+        "line_id", event_time.alias("event_time"), "received_at",
         F.coalesce(gap > limit, F.lit(True)).alias("late"), *[c for c in FEED_RECORD_COLUMNS],
     )
 
@@ -186,7 +187,7 @@ def monthly_windows_stream(spark: SparkSession, landing: str, changes_path: str,
     in ``current_monthly_windows``.
     """
     records = stream_records(read_feed_stream(spark, landing)).withColumn(
-        "event_time", F.timestamp_seconds("unixReviewTime"))
+        "event_time", epoch_seconds_to_timestamp("unixReviewTime"))
     r = F.col("star_rating")
     daily = (
         records.filter(F.col("event_time").isNotNull())
