@@ -8,7 +8,7 @@ from bookpulse import tables
 from bookpulse.operators import quality
 from bookpulse.plans import gold, layers
 from bookpulse.session import run_dir
-from bookpulse.sources import parquet, views
+from bookpulse.sources import parquet
 
 
 def check_product_keys(spark: SparkSession, base: str) -> DataFrame:
@@ -44,9 +44,16 @@ def gold_contract_report(spark: SparkSession, base: str) -> DataFrame:
     gold_base = run_dir(spark, "gold")
     parquet.parquet_overwrite(layers.silver(spark, base), silver_path)
     gold.write_gold(spark, silver_path, gold_base)
-    written = {m: parquet.parquet_scan(spark, f"{gold_base}/{m}") for m in gold.MARTS}
-    written["monthly_product_metrics"] = views.read_mart(spark, gold_base, "monthly_product_metrics")
-    return quality.gold_contract_report(written)
+    return quality.gold_contract_report(read_written_marts(spark, gold_base))
+
+
+def read_written_marts(spark: SparkSession, gold_base: str) -> dict[str, DataFrame]:
+    """The marts as stored: file schemas, with the monthly folders' year and month discovered.
+
+    No schema is imposed, so a mart written with the wrong columns or
+    types shows up in the schema check.
+    """
+    return {m: parquet.parquet_scan(spark, f"{gold_base}/{m}") for m in gold.MARTS}
 
 
 def silver_exact_dedup(spark: SparkSession, base: str) -> DataFrame:

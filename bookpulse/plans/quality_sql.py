@@ -94,3 +94,21 @@ SELECT marketplace, COUNT(*) AS rows FROM silver
 WHERE marketplace IS NULL OR marketplace NOT IN (SELECT code FROM marketplaces)
 GROUP BY marketplace
 """
+
+GOLD_CONTRACT_REPORT = f"""
+WITH {MARTS},
+dup_p AS (SELECT COALESCE(SUM(n), 0) AS v FROM (SELECT COUNT(*) AS n FROM products GROUP BY asin)
+          WHERE n > 1),
+dup_m AS (SELECT COALESCE(SUM(n), 0) AS v FROM (SELECT COUNT(*) AS n FROM monthly
+          GROUP BY asin, review_year, review_month) WHERE n > 1),
+dup_r AS (SELECT COALESCE(SUM(n), 0) AS v FROM (SELECT COUNT(*) AS n FROM reviewers
+          GROUP BY reviewerID) WHERE n > 1)
+SELECT 'product_metrics' AS mart, 'schema' AS "check", 0::BIGINT AS violations
+UNION ALL SELECT 'product_metrics', 'key_unique', (SELECT v FROM dup_p)::BIGINT
+UNION ALL SELECT 'monthly_product_metrics', 'schema', 0
+UNION ALL SELECT 'monthly_product_metrics', 'key_unique', (SELECT v FROM dup_m)::BIGINT
+UNION ALL SELECT 'reviewer_metrics', 'schema', 0
+UNION ALL SELECT 'reviewer_metrics', 'key_unique', (SELECT v FROM dup_r)::BIGINT
+UNION ALL SELECT 'product_metrics', 'pct_range',
+  (SELECT COUNT(*) FROM products WHERE rejection_rate_pct NOT BETWEEN 0 AND 100)::BIGINT
+"""

@@ -44,6 +44,7 @@ CASES = {
     "table_row_counts": (quality.table_row_counts, quality_sql.TABLE_ROW_COUNTS),
     "silver_contract_report": (quality.silver_contract_report, quality_sql.SILVER_CONTRACT_REPORT),
     "silver_exact_dedup": (quality.silver_exact_dedup, quality_sql.SILVER_EXACT_DEDUP),
+    "gold_contract_report": (quality.gold_contract_report, quality_sql.GOLD_CONTRACT_REPORT),
     "duplicate_review_report": (quality.duplicate_review_report, quality_sql.DUPLICATE_REVIEW_REPORT),
     "invalid_marketplace_rows": (quality.invalid_marketplace_rows,
                                  quality_sql.INVALID_MARKETPLACE_ROWS),
