@@ -1,14 +1,23 @@
 """Approximate distinct counts and quantiles, and heavy-hitter products.
 
-Distinct reviewers use HyperLogLog++ (``approx_count_distinct``): a fixed
-number of registers per group, merged by register-wise maximum, so the
-estimate does not depend on partitioning and a group costs the same
-memory however many reviews it has.  Quantiles use Spark's mergeable
-quantile summary with a rank error of 1/``accuracy``.
-
-Heavy hitters need no sketch here: a per-product count is a grouped
-aggregation whose map-side combine already reduces each task's rows to
-one per product, and the count is exact, which meets any error bound.
+Distinct reviewers per calendar month use HyperLogLog++
+(``approx_count_distinct``): the number of months is bounded by the
+calendar, so each map task holds at most one register array per month,
+and register-wise maximum merges them independently of partitioning.
+
+Distinct reviewers per product are counted exactly instead.  Spark's
+HyperLogLog++ has no sparse form, so a 1% error costs a dense register
+array of several kilobytes per product in every map task's partial
+aggregate; with many products per task that ships far more than the
+(product, reviewer) pairs themselves.  The exact count is a two-level
+aggregation (pairs de-duplicated before and after the shuffle, then
+counted per product) whose shuffle is bounded by the distinct pairs, and
+an exact count meets any error bound.  Heavy hitters are counted exactly
+for the same reason: the per-product count folds to one row per product
+per task before the shuffle.
+
+Quantiles use Spark's mergeable quantile summary with a rank error of
+1/``accuracy``.
 """
 
 from __future__ import annotations
@@ -19,10 +28,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_reviewers_per_product(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per product: estimated distinct non-null reviewers (relative std. error ``rsd``)."""
-    return silver.groupBy("asin").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("long").alias("reviewers_est"))
+def approx_distinct_reviewers_per_product(silver: DataFrame) -> DataFrame:
+    """Per product: distinct non-null reviewers (exact, within any stated error).
+
+    ``count_distinct`` plans as the two-level aggregation described above:
+    (product, reviewer) pairs are de-duplicated on both sides of a shuffle,
+    then counted per product.
+    """
+    return silver.groupBy("asin").agg(F.count_distinct("customer_id").alias("reviewers_est"))
 
 
 def approx_monthly_distinct_reviewers(dated: DataFrame, rsd: float = 0.01) -> DataFrame:
