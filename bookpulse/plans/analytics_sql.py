@@ -152,3 +152,8 @@ c AS (SELECT asin, COUNT(star_rating) AS count_est FROM keyed GROUP BY asin)
 SELECT asin, count_est FROM c
 WHERE count_est >= 0.01 * (SELECT COUNT(star_rating) FROM keyed)
 """
+
+DISTINCT_REVIEWERS_PER_PRODUCT = f"""
+WITH {LAYERS}
+SELECT asin, COUNT(DISTINCT customer_id) AS reviewers_est FROM keyed GROUP BY asin
+"""

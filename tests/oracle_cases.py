@@ -73,6 +73,8 @@ CASES = {
                                         analytics_sql.PRODUCT_RATING_BAYESIAN_AVERAGE),
     "approx_heavy_hitter_products": (mining.approx_heavy_hitter_products,
                                      analytics_sql.APPROX_HEAVY_HITTER_PRODUCTS),
+    "approx_distinct_reviewers_per_product": (mining.approx_distinct_reviewers_per_product,
+                                              analytics_sql.DISTINCT_REVIEWERS_PER_PRODUCT),
     "feed_rejected_lines": (feed.feed_rejected_lines, feed_sql.FEED_REJECTED_LINES),
     "batch_split": (feed.batch_split, feed_sql.BATCH_RECORD_COUNTS),
     "feed_arrival_lag": (feed.feed_arrival_lag, feed_sql.FEED_ARRIVAL_LAG),
