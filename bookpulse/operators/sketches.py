@@ -47,12 +47,17 @@ def approx_monthly_distinct_reviewers(dated: DataFrame, rsd: float = 0.01) -> Da
 def approx_reviewer_volume_quantiles(reviewers: DataFrame,
                                      qs: Sequence[float] = (0.5, 0.9, 0.99),
                                      accuracy: int = 10_000) -> DataFrame:
-    """Quantiles of ratings per reviewer, one row per q; rank error 1/``accuracy``."""
+    """Quantiles of ratings per reviewer, one row per q; rank error 1/``accuracy``.
+
+    An empty mart gives one row per q with a NULL value.
+    """
     summary = reviewers.agg(
         F.percentile_approx("total_reviews_written", list(qs), accuracy).alias("values"))
     q_array = F.array(*[F.lit(float(q)) for q in qs])
+    empty = F.array_repeat(F.lit(None).cast("bigint"), len(qs))
+    values = F.coalesce(F.col("values").cast("array<bigint>"), empty)
     return summary.select(
-        F.explode(F.arrays_zip(q_array.alias("q"), F.col("values").alias("value"))).alias("p")
+        F.explode(F.arrays_zip(q_array.alias("q"), values.alias("value"))).alias("p")
     ).select(F.col("p.q").alias("q"), F.col("p.value").cast("long").alias("value"))
 
 

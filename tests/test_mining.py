@@ -137,3 +137,9 @@ def test_regressor_scores_held_out_rows(spark, sf001, name):
     rows = out.collect()
     assert rows and all(r["review_id"][-1] in "0123456" for r in rows)
     assert all(r["predicted_votes"] >= 0 for r in rows)
+
+
+def test_quantiles_of_an_empty_mart_are_null(spark):
+    empty = spark.createDataFrame([], "reviewerID string, total_reviews_written bigint")
+    rows = sketches.approx_reviewer_volume_quantiles(empty).collect()
+    assert [(r["q"], r["value"]) for r in rows] == [(0.5, None), (0.9, None), (0.99, None)]
