@@ -139,3 +139,23 @@ def test_sample_is_repeatable_and_layout_free(spark):
     assert a == b and len(a) == 100
     c = {r["asin"] for r in hash_sample(df, ["asin"], 100, seed=4).collect()}
     assert c != a
+
+
+def test_empty_input_gives_empty_or_zero_answers(spark):
+    from bookpulse.operators import analytics
+    silver = _silver(spark).limit(0)
+    p = marts.product_metrics(silver)
+    m = marts.monthly_product_metrics(clean.require_period(clean.add_review_period(silver)))
+    r = marts.reviewer_metrics(silver)
+    assert insights.reviewer_p99_trim(r).count() == 0
+    assert insights.reviewer_volume_histogram(insights.reviewer_p99_trim(r)).count() == 0
+    assert insights.reviewer_rating_histogram(r).count() == 0
+    assert insights.top_rejected_products(p).count() == 0
+    assert [tuple(x) for x in quality.check_product_keys(p).collect()] == [("product_keys", 0)]
+    assert [tuple(x) for x in quality.check_periods(m).collect()] == [("periods", 0)]
+    report = {x["rule"]: x["violations"] for x in quality.silver_contract_report(silver).collect()}
+    assert len(report) == 14 and set(report.values()) == {0}
+    markets = spark.createDataFrame([("US", "United States")], "code string, country string")
+    kpis = analytics.marketplace_kpis(silver, markets).collect()
+    assert [(k["code"], k["reviews"], k["avg_rating"], k["reviewers"]) for k in kpis] == [
+        ("US", 0, None, 0)]
