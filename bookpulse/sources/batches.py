@@ -21,7 +21,7 @@ def number_batches(records: DataFrame, max_rows: int = 100_000,
     """Add ``batch_id`` = 1 + (position - 1) div ``max_rows`` in arrival order."""
     numbered = global_ordinal(records, [F.col(c) for c in order], "_pos")
     return numbered.withColumn(
-        "batch_id", (F.floor((F.col("_pos") - 1) / F.lit(max_rows)) + 1).cast("int")
+        "batch_id", (F.expr(f"(_pos - 1) div {int(max_rows)}") + 1).cast("int")
     ).drop("_pos")
 
 

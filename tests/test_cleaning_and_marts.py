@@ -159,3 +159,42 @@ def test_empty_input_gives_empty_or_zero_answers(spark):
     kpis = analytics.marketplace_kpis(silver, markets).collect()
     assert [(k["code"], k["reviews"], k["avg_rating"], k["reviewers"]) for k in kpis] == [
         ("US", 0, None, 0)]
+
+
+# Five clean reviews, each with its own product, customer and month.
+CLEAN = [
+    dict(review_id="c1", product_id="0345803484", customer_id="1", star_rating="5",
+         helpful_votes="10", total_votes="12", review_date="2023-01-15"),
+    dict(review_id="c2", product_id="0439139600", customer_id="2", star_rating="5",
+         helpful_votes="5", total_votes="5", review_date="2023-02-10"),
+    dict(review_id="c3", product_id="0060853980", customer_id="3", star_rating="4",
+         helpful_votes="2", total_votes="3", review_date="2023-03-01"),
+    dict(review_id="c4", product_id="038549081X", customer_id="4", star_rating="1",
+         helpful_votes="0", total_votes="4", review_date="2023-04-12"),
+    dict(review_id="c5", product_id="0316769487", customer_id="5", star_rating="3",
+         helpful_votes="1", total_votes="1", review_date="2023-05-20"),
+]
+
+
+def test_five_clean_reviews(spark):
+    silver = clean.conform_keys(clean.silver_reviews(clean.as_landed(raw(spark, CLEAN))))
+    p = marts.product_metrics(silver)
+    m = marts.monthly_product_metrics(clean.require_period(clean.add_review_period(silver)))
+    r = marts.reviewer_metrics(silver)
+    assert (p.count(), m.count(), r.count()) == (5, 5, 5)
+    assert insights.global_kpis(p, m, r).first()["rating"] == pytest.approx(3.6)
+    rates = {x["asin"]: x["rejection_rate_pct"] for x in p.collect()}
+    assert rates.pop("038549081X") == 100.0 and set(rates.values()) == {0.0}
+    assert insights.top_rejected_products(p).count() == 0
+    assert {x["cap"] for x in insights.reviewer_p99_trim(r).collect()} == {10}
+    for check in (quality.check_product_keys(p), quality.check_periods(m),
+                  quality.check_rating_range(p)):
+        assert check.first()["violations"] == 0
+
+
+def test_marts_survive_repartitioning(spark, sf001):
+    from bookpulse.plans import layers
+    keyed = layers.keyed_silver(spark, sf001)
+    a = sorted(map(tuple, marts.product_metrics(keyed).collect()), key=repr)
+    b = sorted(map(tuple, marts.product_metrics(keyed.repartition(23, "review_id")).collect()), key=repr)
+    assert a == b
