@@ -136,12 +136,14 @@ def first_arrivals(accepted: DataFrame) -> DataFrame:
     """One row per distinct trimmed line text: its first arrival and copies.
 
     ``accepted`` holds ``value`` (trimmed text), ``line_id`` and
-    ``received_at``.  Copies of one text fold together in the partial
-    aggregation before the shuffle.
+    ``received_at``.  Lines are keyed by the SHA-256 of their text, so the
+    shuffle carries 32 bytes per line rather than the line, and copies of
+    one text fold together in the partial aggregation before it.
     """
     first = F.min_by(F.struct("received_at", "line_id"), F.struct("received_at", "line_id"))
     return (
-        accepted.groupBy("value").agg(first.alias("f"), F.count(F.lit(1)).alias("copies"))
+        accepted.select(F.sha2("value", 256).alias("text_key"), "line_id", "received_at")
+        .groupBy("text_key").agg(first.alias("f"), F.count(F.lit(1)).alias("copies"))
         .select(F.col("f.line_id").alias("line_id"), F.col("f.received_at").alias("received_at"),
                 "copies")
     )

@@ -161,15 +161,26 @@ def silver_exact_dedup(silver: DataFrame) -> DataFrame:
     return silver.groupBy(*CONTENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
+def content_digest(columns=CONTENT_COLUMNS) -> Column:
+    """SHA-256 of a row's content as canonical JSON (NULL fields omitted).
+
+    Rows with equal content, NULL matching NULL, get equal digests; the
+    chance that two different rows share one is negligible (2^-128 even
+    across 2^64 rows).
+    """
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
+
+
 def duplicate_review_report(silver: DataFrame) -> DataFrame:
     """Review ids on two or more rows: rows, distinct versions and their kind.
 
-    Rows are first collapsed to distinct versions per id (copies fold in
-    the partial aggregation before the shuffle), then counted per id.
+    Each row is reduced to (id, content digest) before any shuffle, so
+    counting versions moves 32 bytes per row instead of the review text.
     """
     versions = (
         silver.filter(F.col("review_id").isNotNull())
-        .groupBy(*CONTENT_COLUMNS).agg(F.count(F.lit(1)).alias("rows"))
+        .select("review_id", content_digest().alias("digest"))
+        .groupBy("review_id", "digest").agg(F.count(F.lit(1)).alias("rows"))
     )
     return (
         versions.groupBy("review_id").agg(
