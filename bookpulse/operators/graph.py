@@ -29,11 +29,15 @@ def review_edges(silver: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """Component of every reviewer and product node of a bipartite edge table.
 
-    Each product starts labelled by its own id; each round a reviewer takes
-    the smallest label of its products and a product the smallest label of
-    its reviewers.  Labels only decrease, and the loop stops when no product
-    label changes, so every node ends with the smallest product id of its
-    component.  Rounds grow with the component diameter, not with its size.
+    Each product starts labelled by its own id.  A round has three steps:
+    every reviewer takes the smallest label of its products, every product
+    the smallest label of its reviewers, and then every product jumps to
+    its label's own label (a label is always a product of the same
+    component, so this only shortcuts chains).  Labels only decrease, and
+    the loop stops when a round changes no product label, leaving every
+    node labelled by the smallest product id of its component.  Without
+    the jump, rounds would grow with the component diameter; with it, a
+    long chain collapses in about logarithmically many rounds.
     """
     checkpoint_base(edges.sparkSession)
     edges = edges.checkpoint(eager=True)
@@ -42,19 +46,23 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     for _ in range(max_rounds):
         reviewers = (
             salted_join(edges, products, ["p"], ["r"]).groupBy("r").agg(F.min("label").alias("label"))
-            .checkpoint(eager=True)
-        )
-        updated = (
-            salted_join(edges, reviewers, ["r"], ["p"]).groupBy("p").agg(F.min("label").alias("label"))
-            .checkpoint(eager=True)
         )
+        spread = salted_join(edges, reviewers, ["r"], ["p"]).groupBy("p").agg(
+            F.min("label").alias("label"))
+        jumped = salted_join(
+            spread, spread.select(F.col("p").alias("label"), F.col("label").alias("label2")),
+            ["label"], ["p"],
+        ).select("p", F.least("label", "label2").alias("label")).checkpoint(eager=True)
         changed = (
-            updated.alias("n").join(products.alias("o"), "p")
+            jumped.alias("n").join(products.alias("o"), "p")
             .filter(F.col("n.label") != F.col("o.label")).limit(1).count()
         )
-        products = updated
+        products = jumped
         if changed == 0:
             break
+    reviewers = (
+        salted_join(edges, products, ["p"], ["r"]).groupBy("r").agg(F.min("label").alias("label"))
+    )
     nodes = (
         reviewers.select(F.lit("reviewer").alias("node_type"), F.col("r").alias("node_id"),
                          F.col("label").alias("component"))

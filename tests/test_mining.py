@@ -143,3 +143,14 @@ def test_quantiles_of_an_empty_mart_are_null(spark):
     empty = spark.createDataFrame([], "reviewerID string, total_reviews_written bigint")
     rows = sketches.approx_reviewer_volume_quantiles(empty).collect()
     assert [(r["q"], r["value"]) for r in rows] == [(0.5, None), (0.9, None), (0.99, None)]
+
+
+def test_components_collapse_a_long_chain(spark):
+    n = 120
+    edges = [(f"r{i:03d}", f"p{i:03d}") for i in range(n)] + [(f"r{i + 1:03d}", f"p{i:03d}")
+                                                            for i in range(n - 1)]
+    df = spark.createDataFrame(edges, "r string, p string")
+    got = {(r["node_type"], r["node_id"]): (r["component"], r["component_size"])
+           for r in graph.connected_components(df).collect()}
+    assert len(got) == 2 * n
+    assert set(got.values()) == {("p000", 2 * n)}
