@@ -39,7 +39,7 @@ def silver_contract_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def gold_contract_report(spark: SparkSession, base: str) -> DataFrame:
-    """Refresh the marts, then check the written tables against their contract."""
+    """Refresh the marts, then check the written tables: schema, key uniqueness, percentages."""
     silver_path = run_dir(spark, "silver")
     gold_base = run_dir(spark, "gold")
     parquet.parquet_overwrite(layers.silver(spark, base), silver_path)
