@@ -32,7 +32,12 @@ RECORD_COLUMNS = ["line_id", "received_at", *FEED_RECORD_COLUMNS]
 
 
 def read_feed_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Feed line rows as a stream, oldest files first, a bounded number per batch."""
+    """Feed line rows as a stream, oldest files first, a bounded number per batch.
+
+    Files are picked up directly in ``landing`` or in ``key=value``
+    sub-folders (for example ``arrived=2024-01``), as Spark's file source
+    lists them.
+    """
     return (
         spark.readStream.schema(FEED_LINES)
         .option("maxFilesPerTrigger", files_per_batch)

@@ -83,3 +83,23 @@ def test_late_split_covers_every_record_once(spark):
     assert a.filter(F.col("late")).count() == 0 and b.filter(~F.col("late")).count() == 0
     assert a.count() + b.count() == jsonl.jsonl_scan(feed).count()
     assert b.count() > 0
+
+
+def test_watermark_drops_records_too_late(spark):
+    # Made-up feed: two on-time reviews, then one whose event time lies far
+    # behind the latest event time seen in an earlier micro-batch.
+    def line(i, asin, event_day, rating, arrival_day):
+        event = int(dt.datetime(2024, 1, event_day, tzinfo=dt.timezone.utc).timestamp())
+        body = f'{{"asin":"{asin}","star_rating":{rating},"unixReviewTime":{event}}}'
+        return (i, "incoming/f.jsonl.gz", i, dt.datetime(2024, 1, arrival_day), body)
+    first = [line(1, "P", 1, 5, 1), line(2, "P", 25, 4, 25)]
+    second = [line(3, "P", 2, 1, 26), line(4, "Q", 26, 3, 26)]
+    landing = tempfile.mkdtemp(prefix="landing-")
+    changes, ckpt = tempfile.mkdtemp(prefix="ch-"), tempfile.mkdtemp(prefix="c-")
+    spark.createDataFrame(first, fs.FEED_LINES).coalesce(1).write.parquet(f"{landing}/part=a")
+    fs.monthly_windows_stream(spark, landing, changes, ckpt, watermark="7 days")
+    spark.createDataFrame(second, fs.FEED_LINES).coalesce(1).write.parquet(f"{landing}/part=b")
+    fs.monthly_windows_stream(spark, landing, changes, ckpt, watermark="7 days")
+    got = {(r["asin"], r["event_month"]): (r["reviews"], r["avg_rating"])
+           for r in fs.current_monthly_windows(spark, changes).collect()}
+    assert got == {("P", 1): (2, 4.5), ("Q", 1): (1, 3.0)}
