@@ -112,7 +112,7 @@ def resume_batch_append(spark: SparkSession, batches_path: str, union_path: str,
     is replaced rather than added to.  Only after that job commits are the
     batches recorded as landed.  Returns the union table.
     """
-    done = batches.landed_batches(spark, log_path) if _exists(spark, log_path) else None
+    done = batches.landed_batches(spark, log_path)
     pending = batches.batch_range_scan(spark, batches_path, start, end)
     if done is not None:
         pending = pending.join(done.distinct(), "batch_id", "left_anti")
@@ -124,13 +124,6 @@ def resume_batch_append(spark: SparkSession, batches_path: str, union_path: str,
             .parquet(union_path).select(*BATCH_COLUMNS))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def batch_append(spark: SparkSession, base: str, max_rows: int = 100_000) -> DataFrame:
     """Append schema-drifting feed batches into one table by column name.
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from bookpulse.operators.ordering import global_ordinal
@@ -55,6 +56,13 @@ def batch_range_scan(spark: SparkSession, path: str, start: int = 1, end: int =
     return df.filter(F.col("batch_id").between(start, end))
 
 
-def landed_batches(spark: SparkSession, log_path: str) -> DataFrame:
-    """Batch ids recorded as landed in a progress log folder (may be empty)."""
-    return spark.read.schema("batch_id int").parquet(log_path)
+def landed_batches(spark: SparkSession, log_path: str) -> DataFrame | None:
+    """Batch ids recorded as landed in a progress log folder; None before the first record."""
+    try:
+        log = spark.read.schema("batch_id int").parquet(log_path)
+        log.limit(1).collect()
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return None
+        raise
+    return log
