@@ -25,13 +25,11 @@ def global_ordinal(df: DataFrame, order: Sequence[Column], name: str = "ordinal"
                    partitions: int | None = None, checkpoint: bool = False) -> DataFrame:
     """Add a 1-based position of each row in ``order`` (which must be total).
 
-    By default the rows are cut into as many ranges as the larger of the
-    shuffle-partition setting and the input's own split count, so range
-    sizes follow the input size.
+    By default the rows are cut into as many ranges as the shuffle-partition
+    setting, which a cluster sizes to its input (about input bytes / 256 MB).
     """
     spark = df.sparkSession
-    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                          df.rdd.getNumPartitions())
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
     if checkpoint:
