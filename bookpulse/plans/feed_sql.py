@@ -18,7 +18,7 @@ GROUP BY ALL
 FEED_ARRIVAL_LAG = f"""
 WITH {FEED},
 lag AS (
-  SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS arrival_day,
+  SELECT CAST(received_at AS DATE) AS arrival_day,
          epoch_us(received_at) / 1e6 - unixReviewTime::DOUBLE AS lag_seconds
   FROM records WHERE unixReviewTime IS NOT NULL
 )
@@ -42,7 +42,7 @@ FROM r GROUP BY asin
 
 LATE_REVIEW_FLAGS = f"""
 WITH {FEED}
-SELECT line_id, to_timestamp(unixReviewTime) AS event_time, received_at,
+SELECT line_id, make_timestamp(unixReviewTime * 1000000) AS event_time, received_at,
        COALESCE(epoch_us(received_at) - unixReviewTime * 1000000 > 30::BIGINT * 86400 * 1000000, TRUE)
          AS late
 FROM records

@@ -127,7 +127,7 @@ def _json_field(name: str, kind: str) -> str:
 
 # CTEs: lines (trimmed text and kind), records (accepted lines' fields).
 FEED = f"""lines AS (
-  SELECT line_id, file_name, line_no, received_at, line,
+  SELECT line_id, file_name, line_no, timezone('UTC', received_at) AS received_at, line,
          {FEED_TRIM} AS t,
          CASE WHEN {FEED_TRIM} = '' THEN 'blank'
               WHEN json_valid({FEED_TRIM}) AND starts_with({FEED_TRIM}, '{{')
