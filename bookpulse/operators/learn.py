@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import (CountVectorizer, HashingTF, IDF, RegexTokenizer,
-                                StopWordsRemover, VectorAssembler)
+from pyspark.ml.feature import (CountVectorizer, HashingTF, RegexTokenizer, StopWordsRemover,
+                                VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -34,11 +34,15 @@ def review_text(headline: Column, body: Column) -> Column:
 
 
 def _text_stages(input_col: str, features: str, num_features: int) -> list:
+    """Lower-case word tokens hashed into ``num_features`` term counts.
+
+    Hashing needs no vocabulary pass over the data, and the regularized
+    linear models downstream weigh terms themselves, so no IDF pass is run.
+    """
     return [
         RegexTokenizer(inputCol=input_col, outputCol="_tokens", pattern=r"[^\p{L}\p{N}']+",
                        toLowercase=True, minTokenLength=1),
-        HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features),
-        IDF(inputCol="_tf", outputCol=features, minDocFreq=2),
+        HashingTF(inputCol="_tokens", outputCol=features, numFeatures=num_features),
     ]
 
 
@@ -53,7 +57,7 @@ def rejection_training_rows(silver: DataFrame) -> DataFrame:
 
 
 def fit_rejection_classifier(train: DataFrame, num_features: int = 1 << 16) -> PipelineModel:
-    """Logistic regression on TF-IDF of headline and body words."""
+    """Logistic regression on hashed headline and body word counts."""
     pipeline = Pipeline(stages=[
         *_text_stages("text", "features", num_features),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=30,
