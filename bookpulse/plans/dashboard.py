@@ -93,7 +93,7 @@ def dashboard_answers(spark: SparkSession, gold_base: str, asins: list[str] | No
         "preview": insights.table_preview(products, 100, "asin"),
     }
     for asin in asins or []:
-        answers[f"trend:{asin}"] = insights.product_monthly_trend(monthly, asin)
+        answers[f"trend_{asin}"] = insights.product_monthly_trend(monthly, asin)
     return answers
 
 
