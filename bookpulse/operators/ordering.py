@@ -4,9 +4,18 @@ An unpartitioned ``row_number()`` window sends every row to one task.
 Here rows are range-partitioned on the ordering columns and sorted within
 partitions; ``monotonically_increasing_id`` then carries each row's
 partition and local position.  Per-partition counts (one row per
-partition, a bounded table) turn those into global positions.  The
-numbered rows are checkpointed so the positions cannot change if a task
-is recomputed after an executor loss.
+partition, a bounded table) turn those into global positions.
+
+The tagged rows are used twice (to count each range and to number its
+rows), and the two uses do not share one exchange because the counting
+side is pruned to fewer columns.  By default the tagged rows are
+therefore checkpointed to the shared checkpoint folder: the input (for
+feed records, JSON parsing) and the range shuffle run once, and the
+positions stay fixed if a task is recomputed after an executor loss.
+With ``checkpoint=False`` the input is evaluated twice; positions still
+agree when the order is total and the input deterministic, because range
+bounds come from a seeded sample and every range is sorted by the full
+order.
 """
 
 from __future__ import annotations
@@ -22,7 +31,7 @@ _LOCAL_BITS = 33
 
 
 def global_ordinal(df: DataFrame, order: Sequence[Column], name: str = "ordinal",
-                   partitions: int | None = None, checkpoint: bool = False) -> DataFrame:
+                   partitions: int | None = None, checkpoint: bool = True) -> DataFrame:
     """Add a 1-based position of each row in ``order`` (which must be total).
 
     By default the rows are cut into as many ranges as the shuffle-partition
