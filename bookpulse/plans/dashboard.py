@@ -22,16 +22,18 @@ def monthly_rollup_top(spark: SparkSession, base: str, n: int = 100) -> DataFram
 
 
 def reviewer_p99_trim(spark: SparkSession, base: str) -> DataFrame:
-    return insights.reviewer_p99_trim(layers.reviewer_mart(spark, base))
+    return insights.reviewer_p99_trim(layers.materialized(layers.reviewer_mart(spark, base)))
 
 
 def reviewer_volume_histogram(spark: SparkSession, base: str, bins: int = 30) -> DataFrame:
-    trimmed = insights.reviewer_p99_trim(layers.reviewer_mart(spark, base))
+    reviewers = layers.materialized(layers.reviewer_mart(spark, base))
+    trimmed = insights.reviewer_p99_trim(reviewers)
     return insights.reviewer_volume_histogram(trimmed, bins)
 
 
 def reviewer_rating_histogram(spark: SparkSession, base: str, bins: int = 20) -> DataFrame:
-    return insights.reviewer_rating_histogram(layers.reviewer_mart(spark, base), bins)
+    return insights.reviewer_rating_histogram(
+        layers.materialized(layers.reviewer_mart(spark, base)), bins)
 
 
 def min_review_filter(spark: SparkSession, base: str, min_reviews: int = 15) -> DataFrame:
@@ -66,11 +68,12 @@ def product_monthly_trend(spark: SparkSession, base: str, asin: str | None = Non
 
 def product_sample(spark: SparkSession, base: str, n: int = 1000, min_reviews: int = 15,
                    seed: int = 42) -> DataFrame:
-    return insights.product_sample(layers.product_mart(spark, base), n, min_reviews, seed)
+    return insights.product_sample(layers.materialized(layers.product_mart(spark, base)),
+                                   n, min_reviews, seed)
 
 
 def reviewer_sample(spark: SparkSession, base: str, n: int = 50_000, seed: int = 42) -> DataFrame:
-    return insights.reviewer_sample(layers.reviewer_mart(spark, base), n, seed)
+    return insights.reviewer_sample(layers.materialized(layers.reviewer_mart(spark, base)), n, seed)
 
 
 def table_preview(spark: SparkSession, base: str, n: int = 100) -> DataFrame:

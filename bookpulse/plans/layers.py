@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bookpulse import tables
 from bookpulse.operators import clean, marts
+from bookpulse.session import checkpoint_base
 
 
 def landed_bronze(spark: SparkSession, base: str) -> DataFrame:
@@ -50,3 +51,14 @@ def monthly_mart(spark: SparkSession, base: str) -> DataFrame:
 
 def reviewer_mart(spark: SparkSession, base: str) -> DataFrame:
     return marts.reviewer_metrics(keyed_silver(spark, base))
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read back.
+
+    For a mart that a job reads several times (a cap, then the rows under
+    it; bounds, then bins): the aggregation over the raw reviews runs once,
+    and the mart, one row per product or reviewer, is what gets reused.
+    """
+    checkpoint_base(df.sparkSession)
+    return df.checkpoint(eager=True)
