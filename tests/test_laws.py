@@ -115,3 +115,11 @@ def test_table_row_counts_has_six_tables(spark, sf001):
     names = [r["table_name"] for r in quality.table_row_counts(spark, sf001).collect()]
     assert names == ["raw_reviews", "feed_lines", "silver_reviews", "product_metrics",
                      "monthly_product_metrics", "reviewer_metrics"]
+
+
+def test_command_line_runs_a_job(spark, sf001, tmp_path):
+    from bookpulse import cli
+    assert "gold_refresh" in cli.jobs() and "busiest_product" not in cli.jobs()
+    out = str(tmp_path / "top")
+    assert cli.main(["top_rejected_products", "--tables", sf001, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == dashboard.top_rejected_products(spark, sf001).count()
