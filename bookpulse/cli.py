@@ -41,6 +41,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run one job and print or write its result."""
     available = jobs()
     parser = argparse.ArgumentParser(prog="bookpulse", description=__doc__.split("\n")[0])
     parser.add_argument("job", choices=sorted(available), metavar="JOB",

@@ -30,6 +30,7 @@ def held_out(review_id: Column) -> Column:
 
 
 def review_text(headline: Column, body: Column) -> Column:
+    """Headline and body joined into one text (a missing part counts as empty)."""
     return F.concat_ws(" ", F.coalesce(headline, F.lit("")), F.coalesce(body, F.lit("")))
 
 

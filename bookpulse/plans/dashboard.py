@@ -13,39 +13,47 @@ from bookpulse.sources import parquet, views
 
 
 def global_kpis(spark: SparkSession, base: str) -> DataFrame:
+    """Headline figures over the three marts: products, reviews, rating, monthly rows, reviewers."""
     return insights.global_kpis(layers.product_mart(spark, base), layers.monthly_mart(spark, base),
                                 layers.reviewer_mart(spark, base))
 
 
 def monthly_rollup_top(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
+    """Monthly mart rolled up per product; the n products with the most ratings."""
     return insights.monthly_rollup_top(layers.monthly_mart(spark, base), n)
 
 
 def reviewer_p99_trim(spark: SparkSession, base: str) -> DataFrame:
+    """Reviewers whose rating count is within the 99th-percentile cap (at least 10)."""
     return insights.reviewer_p99_trim(layers.materialized(layers.reviewer_mart(spark, base)))
 
 
 def reviewer_volume_histogram(spark: SparkSession, base: str, bins: int = 30) -> DataFrame:
+    """Trimmed reviewers per equal-width bin of their rating count."""
     reviewers = layers.materialized(layers.reviewer_mart(spark, base))
     trimmed = insights.reviewer_p99_trim(reviewers)
     return insights.reviewer_volume_histogram(trimmed, bins)
 
 
 def reviewer_rating_histogram(spark: SparkSession, base: str, bins: int = 20) -> DataFrame:
+    """Reviewers per equal-width bin of their mean given rating."""
     return insights.reviewer_rating_histogram(
         layers.materialized(layers.reviewer_mart(spark, base)), bins)
 
 
 def min_review_filter(spark: SparkSession, base: str, min_reviews: int = 15) -> DataFrame:
+    """Product mart rows with at least ``min_reviews`` ratings."""
     return insights.min_review_filter(layers.product_mart(spark, base), min_reviews)
 
 
 def top_rejected_products(spark: SparkSession, base: str, min_reviews: int = 15,
                           n: int = 20) -> DataFrame:
+    """The n products with at least ``min_reviews`` ratings rejected most often."""
     return insights.top_rejected_products(layers.product_mart(spark, base), min_reviews, n)
 
 
 def top_reviewed_products(spark: SparkSession, base: str, n: int = 30) -> DataFrame:
+    """The n products with the most ratings."""
     return insights.top_reviewed_products(layers.product_mart(spark, base), n)
 
 
@@ -68,15 +76,18 @@ def product_monthly_trend(spark: SparkSession, base: str, asin: str | None = Non
 
 def product_sample(spark: SparkSession, base: str, n: int = 1000, min_reviews: int = 15,
                    seed: int = 42) -> DataFrame:
+    """A repeatable sample of n products, then the minimum-ratings filter."""
     return insights.product_sample(layers.materialized(layers.product_mart(spark, base)),
                                    n, min_reviews, seed)
 
 
 def reviewer_sample(spark: SparkSession, base: str, n: int = 50_000, seed: int = 42) -> DataFrame:
+    """A repeatable sample of min(n, reviewers) reviewers with count and mean rating."""
     return insights.reviewer_sample(layers.materialized(layers.reviewer_mart(spark, base)), n, seed)
 
 
 def table_preview(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
+    """The first n product mart rows in product order (NULL last)."""
     return insights.table_preview(layers.product_mart(spark, base), n, "asin")
 
 

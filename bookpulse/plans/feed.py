@@ -25,6 +25,7 @@ def feed_records(spark: SparkSession, base: str,
 
 
 def jsonl_scan(spark: SparkSession, base: str) -> DataFrame:
+    """Records of every accepted feed line, with their line id."""
     return feed_records(spark, base)
 
 
@@ -147,16 +148,19 @@ def batch_append(spark: SparkSession, base: str, max_rows: int = 100_000) -> Dat
 
 
 def feed_schema_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Per feed file, top-level key and JSON value type: how many records carry them."""
     accepted = jsonl.accepted_text(tables.feed_lines(spark, base), keep=("file_name",))
     return feed_ops.feed_schema_drift(accepted)
 
 
 def feed_arrival_lag(spark: SparkSession, base: str) -> DataFrame:
+    """Per UTC arrival day: records and exact median and 95th-percentile lag."""
     records = feed_records(spark, base, keep=("line_id", "received_at"))
     return feed_ops.feed_arrival_lag(records)
 
 
 def unified_review_silver(spark: SparkSession, base: str) -> DataFrame:
+    """Silver rows of the dump and feed records in one review table."""
     return feed_ops.unified_reviews(layers.silver(spark, base), feed_records(spark, base))
 
 

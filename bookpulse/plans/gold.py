@@ -19,22 +19,27 @@ MARTS = ("product_metrics", "monthly_product_metrics", "reviewer_metrics")
 
 
 def product_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """The product mart of the raw dump."""
     return layers.product_mart(spark, base)
 
 
 def rejection_rate(spark: SparkSession, base: str, max_rating: int = 2) -> DataFrame:
+    """Per product: percentage of ratings at or below ``max_rating``."""
     return marts.rejection_rate(layers.keyed_silver(spark, base), "asin", max_rating)
 
 
 def monthly_product_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """The product-month mart of the raw dump."""
     return layers.monthly_mart(spark, base)
 
 
 def reviewer_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """The reviewer mart of the raw dump."""
     return layers.reviewer_mart(spark, base)
 
 
 def product_title_summary(spark: SparkSession, base: str) -> DataFrame:
+    """The first-version product table: short title, ratings, mean rating and helpful votes."""
     return marts.product_title_summary(layers.silver(spark, base))
 
 

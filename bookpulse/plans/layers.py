@@ -42,14 +42,17 @@ def dated_silver(spark: SparkSession, base: str) -> DataFrame:
 
 
 def product_mart(spark: SparkSession, base: str) -> DataFrame:
+    """The product mart, derived lazily from the raw dump."""
     return marts.product_metrics(keyed_silver(spark, base))
 
 
 def monthly_mart(spark: SparkSession, base: str) -> DataFrame:
+    """The product-month mart, derived lazily from the raw dump."""
     return marts.monthly_product_metrics(dated_silver(spark, base))
 
 
 def reviewer_mart(spark: SparkSession, base: str) -> DataFrame:
+    """The reviewer mart, derived lazily from the raw dump."""
     return marts.reviewer_metrics(keyed_silver(spark, base))
 
 

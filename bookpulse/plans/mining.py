@@ -11,30 +11,37 @@ from bookpulse.session import run_dir
 
 
 def approx_distinct_reviewers_per_product(spark: SparkSession, base: str) -> DataFrame:
+    """Per product: distinct reviewers (counted exactly)."""
     return sketches.approx_distinct_reviewers_per_product(layers.keyed_silver(spark, base))
 
 
 def approx_monthly_distinct_reviewers(spark: SparkSession, base: str) -> DataFrame:
+    """Per calendar month: estimated distinct active reviewers (HyperLogLog++)."""
     return sketches.approx_monthly_distinct_reviewers(layers.dated_silver(spark, base))
 
 
 def approx_reviewer_volume_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Median, 90th and 99th percentile of ratings per reviewer (quantile sketch)."""
     return sketches.approx_reviewer_volume_quantiles(layers.reviewer_mart(spark, base))
 
 
 def approx_heavy_hitter_products(spark: SparkSession, base: str) -> DataFrame:
+    """Products holding at least 1% of all ratings, with their counts."""
     return sketches.heavy_hitter_products(layers.keyed_silver(spark, base))
 
 
 def reviewer_product_components(spark: SparkSession, base: str) -> DataFrame:
+    """Connected reviewer-product clusters, one row per node."""
     return graph.connected_components(graph.review_edges(layers.silver(spark, base)))
 
 
 def reviewer_trust_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Reviewer trust and trust-weighted product ratings, one row per node."""
     return graph.trust_scores(layers.silver(spark, base))
 
 
 def review_text_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of reviews whose bodies are near copies, with their Jaccard similarity."""
     return text.near_duplicate_pairs(layers.silver(spark, base))
 
 

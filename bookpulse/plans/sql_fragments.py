@@ -19,11 +19,13 @@ INT_TEXT = r"^ *([+-]?[0-9]+)(\.[0-9]*)? *$"
 
 
 def int_part(col: str) -> str:
+    """SQL for the integer part of a count text (NULL when unreadable)."""
     return (f"CASE WHEN regexp_matches({col}, '{INT_TEXT}') "
             f"THEN TRY_CAST(regexp_extract({col}, '{INT_TEXT}', 1) AS INTEGER) END")
 
 
 def strict_date(col: str) -> str:
+    """SQL for a strict yyyy-MM-dd date (NULL otherwise)."""
     return (f"CASE WHEN regexp_matches({col}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') "
             f"THEN TRY_CAST({col} AS DATE) END")
 

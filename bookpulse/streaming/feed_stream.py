@@ -52,6 +52,7 @@ def stream_records(lines: DataFrame) -> DataFrame:
 
 
 def stream_rejects(lines: DataFrame) -> DataFrame:
+    """Rejected lines of a line stream, with their id, file and text."""
     return jsonl.rejected_lines(lines).select("line_id", "file_name", "line_no", "received_at", "line")
 
 
@@ -124,6 +125,7 @@ def _product_components(records: DataFrame) -> DataFrame:
 
 
 def product_mart_from_components(state: DataFrame) -> DataFrame:
+    """The feed product mart from exact per-product counts and sums."""
     n = F.col("n")
     return state.select(
         "asin", n.cast("long").alias("total_reviews"),
@@ -241,4 +243,5 @@ def dedup_stream(spark: SparkSession, landing: str, changes_path: str, checkpoin
 
 
 def current_first_arrivals(spark: SparkSession, changes_path: str) -> DataFrame:
+    """First arrival and copy count of each distinct accepted line so far."""
     return latest_per_key(spark, changes_path, ["text_key"]).select("line_id", "received_at", "copies")
