@@ -19,9 +19,9 @@ def raw(spark: SparkSession, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(filled, BRONZE)
 
 
-# The dirty reviews of the product and reviewer examples: a duplicate, a
-# rejection, an unrated row, a fraction with an impossible date, a product
-# without ratings, a NULL product and a row without an id.
+# Dirty reviews made up for the tests: a duplicate, a rejection, an unrated
+# row, a fraction with an impossible date, a product without ratings, a NULL
+# product and a row without an id.
 DIRTY = [
     dict(review_id="r1", product_id="A", customer_id="u1", star_rating="5", review_date="2023-01-15"),
     dict(review_id="r1", product_id="A", customer_id="u1", star_rating="5", review_date="2023-01-15"),

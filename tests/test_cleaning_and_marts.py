@@ -161,7 +161,7 @@ def test_empty_input_gives_empty_or_zero_answers(spark):
         ("US", 0, None, 0)]
 
 
-# Five clean reviews, each with its own product, customer and month.
+# Five clean reviews made up for the tests, each with its own product, customer and month.
 CLEAN = [
     dict(review_id="c1", product_id="0345803484", customer_id="1", star_rating="5",
          helpful_votes="10", total_votes="12", review_date="2023-01-15"),

@@ -42,6 +42,8 @@ def test_components_match_union_find(spark):
 
 
 def test_near_duplicates_match_brute_force(spark):
+    # Review bodies made up for the test from a synthetic vocabulary, with
+    # lightly edited copies and one exact repost.
     rnd = random.Random(11)
     vocab = [f"w{i}" for i in range(400)]
     bodies = [" ".join(rnd.choice(vocab) for _ in range(60)) for _ in range(40)]
