@@ -89,15 +89,45 @@ def epoch_sink(df: DataFrame, path: str, checkpoint: str, output_mode: str = "up
 
 
 def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str],
-                   schema: T.StructType | None = None) -> DataFrame:
-    """The newest epoch's row for every key of an epoch-folder table."""
+                   schema: T.StructType | None = None,
+                   snapshot_path: str | None = None) -> DataFrame:
+    """The newest epoch's row for every key of an epoch-folder table.
+
+    With ``snapshot_path`` (written by ``snapshot_latest``), only epochs
+    newer than the snapshot are read, a partition filter on the epoch
+    folders, so reads stay proportional to recent changes.
+    """
     df = (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
+    if snapshot_path is not None:
+        snap = spark.read.parquet(snapshot_path)
+        since = snap.agg(F.max("epoch")).first()[0]
+        if since is not None:
+            df = df.filter(F.col("epoch") > F.lit(since)).unionByName(snap.select(*df.columns))
     values = [c for c in df.columns if c not in keys and c != "epoch"]
     latest = F.max_by(F.struct(*values), F.col("epoch"))
     return df.groupBy(*keys).agg(latest.alias("v")).select(
         *keys, *[F.col("v")[c].alias(c) for c in values])
 
 
+def snapshot_latest(spark: SparkSession, changes_path: str, keys: Sequence[str],
+                    snapshot_path: str, previous_snapshot: str | None = None) -> int | None:
+    """Write the current row of every key, tagged with the newest epoch, to ``snapshot_path``.
+
+    ``snapshot_path`` must be a new folder (the previous snapshot, if any,
+    is read to build it).  Returns the epoch the snapshot covers.  Epoch
+    folders up to that epoch are no longer read by ``latest_per_key`` with
+    this snapshot; retiring them is left to the table's retention policy.
+    """
+    changes = spark.read.parquet(changes_path)
+    last = changes.agg(F.max("epoch")).first()[0]
+    if last is None:
+        return None
+    current = latest_per_key(spark, changes_path, keys, snapshot_path=previous_snapshot)
+    current.withColumn("epoch", F.lit(last).cast("long")).write.mode("errorifexists").parquet(
+        snapshot_path)
+    return last
+
+
 # --- jobs ---------------------------------------------------------------
 
 def feed_to_silver(spark: SparkSession, landing: str, silver_path: str, quarantine_path: str,
@@ -150,9 +180,11 @@ def product_metrics_stream(spark: SparkSession, landing: str, changes_path: str,
     return q
 
 
-def current_product_metrics(spark: SparkSession, changes_path: str) -> DataFrame:
+def current_product_metrics(spark: SparkSession, changes_path: str,
+                            snapshot_path: str | None = None) -> DataFrame:
     """The feed product mart as of the last committed batch."""
-    return product_mart_from_components(latest_per_key(spark, changes_path, ["asin"]))
+    return product_mart_from_components(
+        latest_per_key(spark, changes_path, ["asin"], snapshot_path=snapshot_path))
 
 
 def late_flag(records: DataFrame, lateness_days: int = 30) -> DataFrame:

@@ -103,3 +103,18 @@ def test_watermark_drops_records_too_late(spark):
     got = {(r["asin"], r["event_month"]): (r["reviews"], r["avg_rating"])
            for r in fs.current_monthly_windows(spark, changes).collect()}
     assert got == {("P", 1): (2, 4.5), ("Q", 1): (1, 3.0)}
+
+
+def test_snapshot_keeps_the_current_mart(spark):
+    feed = _feed(spark)
+    landing = tempfile.mkdtemp(prefix="landing-")
+    changes, ckpt = tempfile.mkdtemp(prefix="ch-"), tempfile.mkdtemp(prefix="c-")
+    snap = tempfile.mkdtemp(prefix="snap-") + "/s1"
+    _land(feed, landing, 0, 100)
+    fs.product_metrics_stream(spark, landing, changes, ckpt)
+    assert fs.snapshot_latest(spark, changes, ["asin"], snap) is not None
+    _land(feed, landing, 100, 10 ** 6)
+    fs.product_metrics_stream(spark, landing, changes, ckpt)
+    with_snapshot = {tuple(r) for r in fs.current_product_metrics(spark, changes, snap).collect()}
+    without = {tuple(r) for r in fs.current_product_metrics(spark, changes).collect()}
+    assert with_snapshot == without
