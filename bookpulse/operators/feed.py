@@ -147,3 +147,22 @@ def first_arrivals(accepted: DataFrame) -> DataFrame:
         .select(F.col("f.line_id").alias("line_id"), F.col("f.received_at").alias("received_at"),
                 "copies")
     )
+
+
+def product_source_rating_gap(unified: DataFrame) -> DataFrame:
+    """Per product rated in both the dump and the feed: ratings and mean rating of
+    each source, and the gap between the means (dump minus feed).
+
+    A consistency check between the two ingestion paths: one grouped
+    aggregation over the unified review table, no join.
+    """
+    r = F.col("star_rating")
+    tsv, feed = F.col("source") == "tsv", F.col("source") == "feed"
+    per = unified.filter(F.col("asin").isNotNull()).groupBy("asin").agg(
+        F.count(F.when(tsv, r)).alias("dump_ratings"),
+        F.avg(F.when(tsv, r)).alias("dump_avg"),
+        F.count(F.when(feed, r)).alias("feed_ratings"),
+        F.avg(F.when(feed, r)).alias("feed_avg"),
+    )
+    return (per.filter((F.col("dump_ratings") > 0) & (F.col("feed_ratings") > 0))
+            .withColumn("gap", F.col("dump_avg") - F.col("feed_avg")))

@@ -164,6 +164,12 @@ def unified_review_silver(spark: SparkSession, base: str) -> DataFrame:
     return feed_ops.unified_reviews(layers.silver(spark, base), feed_records(spark, base))
 
 
+def product_source_rating_gap(spark: SparkSession, base: str) -> DataFrame:
+    """Per product rated in both the dump and the feed: each source's ratings and mean, and the gap."""
+    return feed_ops.product_source_rating_gap(
+        feed_ops.unified_reviews(layers.silver(spark, base), feed_records(spark, base)))
+
+
 def feed_product_mart(records: DataFrame) -> DataFrame:
     """Product mart of feed records (asin key, feed rating, strictly parsed date)."""
     return marts.feed_product_metrics(

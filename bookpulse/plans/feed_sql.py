@@ -121,3 +121,16 @@ FROM records
 BATCH_RANGE_1_TO_89 = f"""
 SELECT * FROM ({BATCHED_RECORDS}) WHERE batch_id BETWEEN 1 AND 89
 """
+
+PRODUCT_SOURCE_RATING_GAP = f"""
+WITH u AS ({UNIFIED_REVIEW_SILVER}),
+per AS (
+  SELECT asin,
+         COUNT(star_rating) FILTER (WHERE source = 'tsv') AS dump_ratings,
+         AVG(star_rating) FILTER (WHERE source = 'tsv') AS dump_avg,
+         COUNT(star_rating) FILTER (WHERE source = 'feed') AS feed_ratings,
+         AVG(star_rating) FILTER (WHERE source = 'feed') AS feed_avg
+  FROM u WHERE asin IS NOT NULL GROUP BY asin
+)
+SELECT *, dump_avg - feed_avg AS gap FROM per WHERE dump_ratings > 0 AND feed_ratings > 0
+"""

@@ -83,6 +83,8 @@ CASES = {
     "unified_review_silver": (feed.unified_review_silver, feed_sql.UNIFIED_REVIEW_SILVER),
     "feed_schema_drift": (feed.feed_schema_drift, feed_sql.FEED_SCHEMA_DRIFT),
     "jsonl_scan": (feed.jsonl_scan, feed_sql.JSONL_RECORDS),
+    "product_source_rating_gap": (feed.product_source_rating_gap,
+                                  feed_sql.PRODUCT_SOURCE_RATING_GAP),
     "feed_to_bronze_batches": (feed.feed_to_bronze_batches, feed_sql.BATCHED_RECORDS),
     "batch_range_scan": (feed.batch_range_scan, feed_sql.BATCH_RANGE_1_TO_89),
     "batch_range_to_silver_union": (feed.batch_range_to_silver_union,
