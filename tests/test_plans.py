@@ -67,3 +67,16 @@ def test_dashboard_preview_orders_by_key(spark, sf001):
     rows = dashboard.table_preview(spark, sf001).collect()
     keys = [r["asin"] for r in rows]
     assert keys == sorted(keys, key=lambda k: (k is None, k or ""))
+
+
+def test_feed_parsing_stays_in_the_jvm(spark, sf001, capsys):
+    from bookpulse.plans import feed
+    for df in (feed.jsonl_scan(spark, sf001), feed.feed_rejected_lines(spark, sf001)):
+        text = plan(df, capsys)
+        assert "EvalPython" not in text and "PythonUDF" not in text
+
+
+def test_review_id_filter_reaches_parquet(spark, sf001, capsys):
+    text = plan(layers.silver(spark, sf001), capsys)
+    pushed = [line for line in text.splitlines() if "PushedFilters" in line]
+    assert any("IsNotNull(review_id)" in line for line in pushed)

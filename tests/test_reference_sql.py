@@ -15,7 +15,7 @@ ODD_CASES = [
     "product_rolling_rating", "reviewer_cohort_retention", "marketplace_kpis",
     "product_title_variants", "review_length_by_rating", "jsonl_scan", "feed_rejected_lines",
     "feed_schema_drift", "feed_arrival_lag", "feed_to_gold", "feed_upsert_latest_review",
-    "unified_review_silver", "batch_split",
+    "unified_review_silver", "batch_split", "product_source_rating_gap",
 ]
 
 
