@@ -34,6 +34,8 @@ from bookpulse.session import run_dir
 
 PERCENT = 80
 COUNTER_BITS = 22          # counters for frequent shingles: 4 MB when broadcast
+SPREAD = 16                # tasks over which a frequent shingle is spread
+FILTER_BITS = 1 << 24      # 2^18 words are broadcast
 _TO_COUNTER = np.uint64(64 - COUNTER_BITS)
 _POSTING = ["token", "set_id", "n", "place"]
 
@@ -102,24 +104,42 @@ def _prefixes(ranks: np.ndarray, percent: int):
     return run
 
 
-def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of a stream sorted by token whose token occurs more than once."""
-    held, held_shared = None, False
+def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shared shingles of a stream sorted by token, place and set.
+
+    Drops rows whose token occurs once, unless it is marked frequent: those
+    are spread over several tasks.  Each remaining row gets the first row of
+    its token as ``typical``, ``typical_n`` and ``typical_place``.
+    """
+    held = None                # the last row, whose token may go on
+    first = np.zeros(3, np.int64)
+    run = 0                    # rows of the held row's token so far
     for batch in batches:
         if not batch.num_rows:
             continue
+        before = run
         if held is not None:
             batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
         token = batch["token"].to_numpy()
-        same = token[1:] == token[:-1]
-        keep = np.zeros(len(token), bool)
-        keep[1:] |= same
-        keep[:-1] |= same
-        keep[0] |= held_shared
-        held, held_shared = batch.slice(len(token) - 1), bool(keep[-1])
-        yield batch.filter(pa.array(np.append(keep[:-1], False)))
-    if held is not None and held_shared:
-        yield held
+        rows = np.column_stack([batch[c].to_numpy() for c in ("set_id", "n", "place")])
+        new = np.append(held is None, token[1:] != token[:-1])
+        start = np.maximum.accumulate(np.where(new, np.arange(len(token)), -1))
+        typical = np.where(start[:, None] >= 0, rows[start], first)
+        keep = ~new | batch["frequent"].to_numpy(zero_copy_only=False)
+        keep[:-1] |= ~new[1:]
+        keep[0] |= before > 1
+        run = len(token) - start[-1] if start[-1] >= 0 else before + len(token) - 1
+        held, first = batch.slice(len(token) - 1), typical[-1]
+        yield _indexed(batch, typical, keep & (np.arange(len(token)) < len(token) - 1))
+    if held is not None:
+        yield _indexed(held, first[None, :], held["frequent"].to_numpy(zero_copy_only=False) | (run > 1))
+
+
+def _indexed(batch: pa.RecordBatch, typical: np.ndarray, keep: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [*[batch[c] for c in _POSTING], pa.array(typical[:, 0]),
+         pa.array(typical[:, 1].astype(np.int32)), pa.array(typical[:, 2].astype(np.int32))],
+        [*_POSTING, "typical", "typical_n", "typical_place"]).filter(pa.array(keep))
 
 
 def _may_link(a: str, b: str, percent: int, rest_a: str | None = None,
@@ -153,15 +173,43 @@ def _compare(percent: int):
     return run
 
 
-def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _own_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows whose text has the set they are listed for, in case an id repeats."""
+    for batch in batches:
+        own = [_set_id(found) for found in _shingle_sets(batch)]
+        yield batch.filter(pa.array(batch["set_id"].to_numpy() == np.array(own, np.int64)))
+
+
+def _texts_of(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
+    """``set_id`` and ``text`` of one document for each set in ``pairs``.
+
+    A bitmap of FILTER_BITS bits, marked with the wanted ids, is sent to all
+    tasks, so that few other texts are shuffled.  A corpus that marks most
+    bits only loses this saving.
+    """
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(
+        sets, "set_id").select("set_id", F.col("first_doc").alias("doc_id"))
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    marks = wanted.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / 64).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits"))
+    marked = (
+        documents.withColumn("bit", bit).withColumn("word", F.floor(F.col("bit") / 64))
+        .join(F.broadcast(marks), "word")
+        .filter(F.expr("shiftrightunsigned(bits, cast(bit % 64 as int)) & 1L = 1L"))
+    )
+    found = marked.select("doc_id", "text").join(wanted, "doc_id").select("set_id", "text")
+    return _written(found.mapInArrow(_own_text, "set_id long, text string"), "texts").dropDuplicates(["set_id"])
+
+
+def _links(pairs: DataFrame, sets: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
     """The pairs of set ids ``a`` and ``b`` that are similar enough, written out."""
-    path = run_dir(pairs.sparkSession, "links")
+    pairs = _written(pairs, "pairs")
+    texts = _texts_of(pairs, sets, documents)
     for side in "ab":
         pairs = pairs.join(texts.select(F.col("set_id").alias(side), F.col("text").alias(f"text_{side}")),
                            side)
-    pairs.select("a", "b", "text_a", "text_b").mapInArrow(
-        _compare(percent), "a long, b long").write.parquet(path)
-    return pairs.sparkSession.read.parquet(path)
+    return _written(pairs.select("a", "b", "text_a", "text_b").mapInArrow(
+        _compare(percent), "a long, b long"), "links")
 
 
 def _written(df: DataFrame, name: str) -> DataFrame:
@@ -182,6 +230,7 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     NULL component.  Repeated rows share a component; other columns are
     ignored.
     """
+    spark = documents.sparkSession
     source = documents.select(F.col("doc_id").cast("long"), "text")
     described = _written(source.mapInArrow(
         _describe, "doc_id long, n long, set_id long, counter long, total long"), "sets")
@@ -192,35 +241,35 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     full = described.filter("counter IS NOT NULL").groupBy("counter").agg(
         F.ceil(F.log2(F.sum("total"))).cast("int").alias("rank")).toPandas()
     ranks[full["counter"]] = full["rank"]
-    postings = named.mapInArrow(
-        _prefixes(ranks, percent), "token long, set_id long, n int, place int, frequent boolean")
-    postings = _written(postings, "prefixes")
-    rare = (
-        postings.filter("NOT frequent").select(_POSTING).repartition("token")
-        .sortWithinPartitions("token").mapInArrow(_shared, "token long, set_id long, n int, place int")
-    )
-    index = _written(rare.unionByName(postings.filter("frequent").select(_POSTING).distinct()), "index")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # A frequent shingle spreads over SPREAD tasks, each with a typical set of its own.
+    spread = F.when(F.col("frequent"), F.pmod("set_id", F.lit(SPREAD))).otherwise(0)
+    index = _written(
+        named.mapInArrow(_prefixes(ranks, percent),
+                         "token long, set_id long, n int, place int, frequent boolean")
+        .repartition(parts, "token", spread).sortWithinPartitions("token", "place", "set_id")
+        .mapInArrow(_index, "token long, set_id long, n int, place int, "
+                            "typical long, typical_n int, typical_place int"), "index")
 
     sets = described.filter("n > 0 AND doc_id IS NOT NULL").groupBy("set_id").agg(
         F.min("doc_id").alias("first_doc"))
-    wanted = index.select("set_id").distinct().join(sets, "set_id")
-    texts = _written(wanted.join(named.withColumnRenamed("doc_id", "first_doc"), "first_doc").select(
-        "set_id", "text"), "texts")
-
-    typical = index.groupBy("token").agg(
-        F.min(F.struct("place", "set_id", "n")).alias("t")).select("token", "t.*")
+    typical = F.struct(F.col("typical").alias("set_id"), F.col("typical_n").alias("n"),
+                       F.col("typical_place").alias("place"))
     first_pairs = (
-        index.alias("x").join(typical.alias("y"), "token")
+        index.select(F.struct("set_id", "n", "place").alias("x"), typical.alias("y"))
         .filter((F.col("x.set_id") != F.col("y.set_id")) & _may_link("x", "y", percent))
         .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
     )
-    first_links = _links(first_pairs, texts, percent)
+    first_links = _links(first_pairs, sets, named, percent)
     groups = connected_components(first_links)
 
-    grouped = _written(index.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+    grouped = _written(index.select(_POSTING).join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         *_POSTING, F.coalesce("component", "set_id").alias("group")), "grouped")
     matrix = grouped.groupBy("token", "group").agg(
         F.min("n").alias("n"), F.max(F.col("n") - F.col("place")).alias("rest"))
+    # Most shingles occur in one group only and need no further look.
+    several = matrix.groupBy("token").agg(F.count(F.lit(1)).alias("groups")).filter("groups > 1")
+    matrix = matrix.join(several.select("token"), "token")
     opened = (
         grouped.alias("q").join(matrix.alias("g"), "token")
         .filter((F.col("q.group") > F.col("g.group")) & _may_link("q", "g", percent, rest_b="g.rest"))
@@ -231,7 +280,7 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
         .filter(_may_link("q", "m", percent))
         .select(F.col("q.set_id").alias("a"), F.col("m.set_id").alias("b")).distinct()
     )
-    components = connected_components(first_links.unionByName(_links(last_pairs, texts, percent)))
+    components = connected_components(first_links.unionByName(_links(last_pairs, sets, named, percent)))
 
     placed = _written(sets.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "set_id", "first_doc", F.coalesce("component", "set_id").alias("component")), "placed")
