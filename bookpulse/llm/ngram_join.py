@@ -16,7 +16,8 @@ none between different texts, without comparing all pairs of a group:
    members' prefixes with the best overlap that any of them can still
    offer.  A set is checked against the other groups that share a shingle
    with it.  Only groups whose bound reaches the needed overlap are opened,
-   and only members that pass the same bound are compared exactly.
+   and only members that pass the same bound, and share enough of their
+   prefixes, are compared exactly.
 """
 
 from __future__ import annotations
@@ -201,9 +202,24 @@ def _texts_of(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFr
     return _written(found.mapInArrow(_own_text, "set_id long, text string"), "texts").dropDuplicates(["set_id"])
 
 
+def _promising(pairs: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share enough of their prefixes to be similar.
+
+    Of the shingles behind its prefix, a set has one less than it needs to
+    share.  What two sets share thus lies in both prefixes, or behind the
+    prefix of one of them.
+    """
+    for side in "ab":
+        pairs = pairs.join(prefixes.select(F.col("set_id").alias(side), F.col("n").alias(f"n_{side}"),
+                                           F.col("tokens").alias(f"tokens_{side}")), side)
+    both = F.size(F.array_intersect("tokens_a", "tokens_b"))
+    behind = F.ceil(percent * F.greatest("n_a", "n_b") / 100) - 1
+    return pairs.filter((100 + percent) * (both + behind) >= percent * (F.col("n_a") + F.col("n_b"))
+                        ).select("a", "b")
+
+
 def _links(pairs: DataFrame, sets: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
     """The pairs of set ids ``a`` and ``b`` that are similar enough, written out."""
-    pairs = _written(pairs, "pairs")
     texts = _texts_of(pairs, sets, documents)
     for side in "ab":
         pairs = pairs.join(texts.select(F.col("set_id").alias(side), F.col("text").alias(f"text_{side}")),
@@ -260,6 +276,9 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
         .filter((F.col("x.set_id") != F.col("y.set_id")) & _may_link("x", "y", percent))
         .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
     )
+    prefixes = _written(index.groupBy("set_id").agg(
+        F.first("n").alias("n"), F.collect_set("token").alias("tokens")), "prefixes")
+    first_pairs = _written(_promising(first_pairs, prefixes, percent), "pairs")
     first_links = _links(first_pairs, sets, named, percent)
     groups = connected_components(first_links)
 
@@ -280,6 +299,7 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
         .filter(_may_link("q", "m", percent))
         .select(F.col("q.set_id").alias("a"), F.col("m.set_id").alias("b")).distinct()
     )
+    last_pairs = _written(_promising(last_pairs, prefixes, percent), "pairs")
     components = connected_components(first_links.unionByName(_links(last_pairs, sets, named, percent)))
 
     placed = _written(sets.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").select(
