@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 # A count written as optional spaces, an optional sign, ASCII digits, an
 # optional fraction and optional spaces.  Group 1 is the integer part.
-INT_TEXT = r"^ *([+-]?[0-9]+)(\.[0-9]*)? *$"
+INT_TEXT = r"^ *([+-]?[0-9]+)(\.[0-9]*)? *\z"
 
 # The only accepted date text: yyyy-MM-dd with two-digit month and day.
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 DATE_FORMAT = "yyyy-MM-dd"
 
 

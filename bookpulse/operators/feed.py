@@ -19,7 +19,7 @@ def _json_type(variant_type: Column, raw: Column) -> Column:
         .when(t == "BOOLEAN", F.lit("boolean"))
         .when(t.startswith("OBJECT"), F.lit("object"))
         .when(t.startswith("ARRAY"), F.lit("array"))
-        .when(raw.rlike(r"^-?[0-9]+$"), F.lit("integer"))
+        .when(raw.rlike(r"^-?[0-9]+\z"), F.lit("integer"))
         .otherwise(F.lit("number"))
     )
 

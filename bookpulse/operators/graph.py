@@ -26,7 +26,7 @@ def review_edges(silver: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every reviewer and product node of a bipartite edge table.
 
     Each product starts labelled by its own id.  A round has three steps:
@@ -43,7 +43,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     edges = edges.checkpoint(eager=True)
     products = edges.select("p").distinct().withColumn("label", F.col("p")).checkpoint(eager=True)
     reviewers = None
-    for _ in range(max_rounds):
+    while True:
         reviewers = (
             salted_join(edges, products, ["p"], ["r"]).groupBy("r").agg(F.min("label").alias("label"))
         )
@@ -73,15 +73,15 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     return nodes.join(sizes, "component").select("node_type", "node_id", "component", "component_size")
 
 
-def trust_scores(silver: DataFrame, rounds: int = 10, tolerance: float = 1e-6) -> DataFrame:
+def trust_scores(silver: DataFrame, rounds: int = 200, tolerance: float = 1e-6) -> DataFrame:
     """Reviewer trust and trust-weighted product ratings, computed together.
 
     Start with trust 1 for every reviewer.  Each round a product's score is
     the trust-weighted mean of its ratings, and a reviewer's trust is
     1 / (1 + mean absolute gap between their ratings and the scores of the
     products they rated): agreeing with consensus raises trust, and the
-    consensus leans on trusted reviewers.  Stops after ``rounds`` rounds or
-    when no trust moves by more than ``tolerance``.
+    consensus leans on trusted reviewers.  Stops when no trust moves by more
+    than ``tolerance``, and raises an error if ``rounds`` rounds don't get there.
 
     Returns one row per node: ``entity`` ('reviewer' or 'product'), ``id``,
     ``ratings`` (ratings behind the score) and ``score`` (trust in (0, 1]
@@ -120,8 +120,10 @@ def trust_scores(silver: DataFrame, rounds: int = 10, tolerance: float = 1e-6) -
             .agg(F.max(F.abs(F.col("a.trust") - F.col("b.trust"))).alias("m")).first()["m"]
         )
         trust = new_trust
-        if moved is not None and moved <= tolerance:
+        if moved is None or moved <= tolerance:
             break
+    else:
+        raise RuntimeError(f"trust scores still move by {moved} after {rounds} rounds")
     reviewers = trust.select(F.lit("reviewer").alias("entity"), F.col("rid").alias("id"),
                              F.col("ratings").cast("long"), F.col("trust").alias("score"))
     products = scores.select(F.lit("product").alias("entity"), F.col("pid").alias("id"),

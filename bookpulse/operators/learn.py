@@ -21,7 +21,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HELD_OUT_RULE = "[0-6]$"
+HELD_OUT_RULE = r"[0-6]\z"
 
 
 def held_out(review_id: Column) -> Column:

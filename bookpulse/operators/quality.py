@@ -53,7 +53,7 @@ def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-_ALNUM = r"^[A-Za-z0-9]+$"
+_ALNUM = r"^[A-Za-z0-9]+\z"
 
 SILVER_RULES = (
     "review_id_not_null", "review_id_unique", "product_id_not_null",
@@ -79,7 +79,7 @@ def silver_contract_report(silver: DataFrame, lo: _dt.date = _dt.date(1995, 1, 1
         "review_id_not_null": F.col("review_id").isNull(),
         "product_id_not_null": F.col("product_id").isNull(),
         "ingestion_timestamp_not_null": F.col("ingestion_timestamp").isNull(),
-        "marketplace_code": present_and("marketplace", ~F.col("marketplace").rlike("^[A-Z]{2}$")),
+        "marketplace_code": present_and("marketplace", ~F.col("marketplace").rlike(r"^[A-Z]{2}\z")),
         "customer_id_alphanumeric": present_and("customer_id", ~F.col("customer_id").rlike(_ALNUM)),
         "product_parent_alphanumeric": present_and("product_parent",
                                                    ~F.col("product_parent").rlike(_ALNUM)),

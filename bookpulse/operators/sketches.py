@@ -38,10 +38,14 @@ def approx_distinct_reviewers_per_product(silver: DataFrame) -> DataFrame:
     return silver.groupBy("asin").agg(F.count_distinct("customer_id").alias("reviewers_est"))
 
 
-def approx_monthly_distinct_reviewers(dated: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per calendar month: estimated distinct non-null reviewers, rated or not."""
+def approx_monthly_distinct_reviewers(dated: DataFrame, log_entries: int = 16) -> DataFrame:
+    """Per calendar month: estimated distinct non-null reviewers, rated or not.
+
+    Theta sketches count exactly up to 2^``log_entries`` reviewers a month and
+    stay within about one percent beyond.
+    """
     return dated.groupBy("review_year", "review_month").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("long").alias("reviewers_est"))
+        F.theta_sketch_estimate(F.theta_sketch_agg("customer_id", log_entries)).cast("long").alias("reviewers_est"))
 
 
 def approx_reviewer_volume_quantiles(reviewers: DataFrame,

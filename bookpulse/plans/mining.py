@@ -16,7 +16,7 @@ def approx_distinct_reviewers_per_product(spark: SparkSession, base: str) -> Dat
 
 
 def approx_monthly_distinct_reviewers(spark: SparkSession, base: str) -> DataFrame:
-    """Per calendar month: estimated distinct active reviewers (HyperLogLog++)."""
+    """Per calendar month: estimated distinct active reviewers (theta sketch)."""
     return sketches.approx_monthly_distinct_reviewers(layers.dated_silver(spark, base))
 
 
