@@ -14,7 +14,7 @@ none between different texts, without comparing all pairs of a group:
    a group, so thousands of edited copies take a few comparisons each.
 4. Token-group matrix: for each shingle and group, the union of the
    members' prefixes with the best overlap that any of them can still
-   offer.  A set is checked against the other groups that share a shingle
+   offer, and the most typical member, which is compared first.  A set is checked against the other groups that share a shingle
    with it.  Only groups whose bound reaches the needed overlap are opened,
    and only members that pass the same bound, and share enough of their
    prefixes, are compared exactly.
@@ -234,6 +234,31 @@ def _written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _grouped(index: DataFrame, links: DataFrame) -> DataFrame:
+    """The index with the group that each set belongs to by the links so far."""
+    groups = connected_components(links).withColumnRenamed("node", "set_id")
+    return _written(index.select(_POSTING).join(groups, "set_id", "left").select(
+        *_POSTING, F.coalesce("component", "set_id").alias("group")), "grouped")
+
+
+def _opened(grouped: DataFrame, percent: int) -> DataFrame:
+    """Sets with the other groups that may hold a similar one, per shared shingle.
+
+    Each row also names the group's most typical member for the shingle.
+    Every two groups are matched from one side only.
+    """
+    matrix = grouped.groupBy("token", "group").agg(
+        F.min("n").alias("n"), F.max(F.col("n") - F.col("place")).alias("rest"),
+        F.min(F.struct("place", "set_id", "n")).alias("typical"))
+    # Most shingles occur in one group only and need no further look.
+    several = matrix.groupBy("token").agg(F.count(F.lit(1)).alias("groups")).filter("groups > 1")
+    return (
+        grouped.alias("q").join(matrix.join(several.select("token"), "token").alias("g"), "token")
+        .filter((F.col("q.group") > F.col("g.group")) & _may_link("q", "g", percent, rest_b="g.rest"))
+        .select("token", "q.set_id", "q.n", "q.place", F.col("g.group").alias("group"), "g.typical")
+    )
+
+
 def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Components of documents linked by shingle sets of ``percent`` similarity.
 
@@ -280,27 +305,22 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
         F.first("n").alias("n"), F.collect_set("token").alias("tokens")), "prefixes")
     first_pairs = _written(_promising(first_pairs, prefixes, percent), "pairs")
     first_links = _links(first_pairs, sets, named, percent)
-    groups = connected_components(first_links)
-
-    grouped = _written(index.select(_POSTING).join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        *_POSTING, F.coalesce("component", "set_id").alias("group")), "grouped")
-    matrix = grouped.groupBy("token", "group").agg(
-        F.min("n").alias("n"), F.max(F.col("n") - F.col("place")).alias("rest"))
-    # Most shingles occur in one group only and need no further look.
-    several = matrix.groupBy("token").agg(F.count(F.lit(1)).alias("groups")).filter("groups > 1")
-    matrix = matrix.join(several.select("token"), "token")
-    opened = (
-        grouped.alias("q").join(matrix.alias("g"), "token")
-        .filter((F.col("q.group") > F.col("g.group")) & _may_link("q", "g", percent, rest_b="g.rest"))
-        .select("token", "q.set_id", "q.n", "q.place", F.col("g.group").alias("group"))
-    )
+    # One link joins a set to a group, so the group's typical members are tried first.
+    grouped = _grouped(index, first_links)
+    typical = _opened(grouped, percent).groupBy("set_id", "group").agg(F.min("typical").alias("t")).select(
+        F.col("set_id").alias("a"), F.col("t.set_id").alias("b"))
+    next_pairs = _written(_promising(typical, prefixes, percent), "pairs")
+    links = first_links.unionByName(_links(next_pairs, sets, named, percent))
+
+    grouped = _grouped(index, links)
     last_pairs = (
-        opened.alias("q").join(grouped.alias("m"), ["token", "group"])
+        _opened(grouped, percent).alias("q").join(grouped.alias("m"), ["token", "group"])
         .filter(_may_link("q", "m", percent))
         .select(F.col("q.set_id").alias("a"), F.col("m.set_id").alias("b")).distinct()
+        .join(next_pairs, ["a", "b"], "left_anti")
     )
     last_pairs = _written(_promising(last_pairs, prefixes, percent), "pairs")
-    components = connected_components(first_links.unionByName(_links(last_pairs, sets, named, percent)))
+    components = connected_components(links.unionByName(_links(last_pairs, sets, named, percent)))
 
     placed = _written(sets.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "set_id", "first_doc", F.coalesce("component", "set_id").alias("component")), "placed")
