@@ -120,13 +120,20 @@ def merge_latest(table: DataFrame | None, records: DataFrame) -> DataFrame:
     winner is a maximum under a total order and versions add up, any
     grouping or order of merges gives the same table.
     """
-    keyed = records.filter(~null_key_condition()).select(
+    seen = records.filter(~null_key_condition()).select(
         *UPSERT_KEY, *UPSERT_VALUES, F.lit(1).cast("long").alias("versions"))
-    if table is not None:
-        keyed = keyed.unionByName(table.select(*UPSERT_KEY, *UPSERT_VALUES, "versions"))
+    return _latest_versions(seen) if table is None else merge_latest_tables(table, seen)
+
+
+def merge_latest_tables(table: DataFrame, other: DataFrame) -> DataFrame:
+    """Merge two latest-version review tables into one."""
+    return _latest_versions(table.unionByName(other))
+
+
+def _latest_versions(versions: DataFrame) -> DataFrame:
     latest = F.max_by(F.struct(*UPSERT_VALUES), F.struct("received_at", "line_id"))
     return (
-        keyed.groupBy(*UPSERT_KEY)
+        versions.groupBy(*UPSERT_KEY)
         .agg(latest.alias("v"), F.sum("versions").alias("versions"))
         .select(*UPSERT_KEY, *[F.col("v")[c].alias(c) for c in UPSERT_VALUES], "versions")
     )

@@ -13,7 +13,7 @@ from bookpulse.operators import marts
 from bookpulse.plans import layers
 from bookpulse.schemas import FEED_RECORD_COLUMNS
 from bookpulse.session import run_dir
-from bookpulse.sources import batches, jsonl, parquet
+from bookpulse.sources import batches, jsonl, keyed_table, parquet
 
 BATCH_COLUMNS = ["line_id", "batch_id", *FEED_RECORD_COLUMNS]
 
@@ -183,17 +183,25 @@ def feed_to_gold(spark: SparkSession, base: str) -> DataFrame:
     return parquet.parquet_scan(spark, path)
 
 
-def feed_upsert_latest_review(spark: SparkSession, base: str) -> DataFrame:
-    """Merge every feed record into a new latest-version review table; read it back.
+def upsert_latest_reviews(records: DataFrame, table_path: str, quarantine_path: str,
+                          load: str) -> DataFrame:
+    """Merge a named load of feed records into the stored latest-version review table.
 
-    Records with a NULL key part go to a quarantine table instead.
+    Records with a NULL key part go to the load's folder of the quarantine
+    instead.  Only hash buckets with keys of the load are rewritten; a load
+    merged before changes nothing.  Returns the table.
     """
-    table_path = run_dir(spark, "feed-latest")
-    quarantine_path = run_dir(spark, "feed-key-quarantine")
+    unkeyed = feed_ops.null_key_records(records).withColumn("load", F.lit(load))
+    parquet.partitions_overwrite(unkeyed, quarantine_path, ["load"])
+    return keyed_table.merge_load(feed_ops.merge_latest(None, records), table_path,
+                                  feed_ops.UPSERT_KEY, load, feed_ops.merge_latest_tables)
+
+
+def feed_upsert_latest_review(spark: SparkSession, base: str) -> DataFrame:
+    """Merge every feed record into a new latest-version review table; read it back."""
     records = feed_records(spark, base, keep=("line_id", "received_at"))
-    parquet.parquet_append(feed_ops.null_key_records(records), quarantine_path)
-    parquet.parquet_overwrite(feed_ops.merge_latest(None, records), table_path)
-    return parquet.parquet_scan(spark, table_path)
+    return upsert_latest_reviews(records, run_dir(spark, "feed-latest"),
+                                 run_dir(spark, "feed-key-quarantine"), "feed")
 
 
 def stream_feed_dedup_batch(spark: SparkSession, base: str) -> DataFrame:

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from bookpulse.functions import pct, round2
 from bookpulse.operators import clean, marts
 from bookpulse.plans import bronze, layers
-from bookpulse.schemas import PRODUCT_METRICS
 from bookpulse.session import run_dir
-from bookpulse.sources import parquet, views
+from bookpulse.sources import keyed_table, parquet, views
 
 MARTS = ("product_metrics", "monthly_product_metrics", "reviewer_metrics")
 
@@ -77,10 +76,14 @@ def refresh_gold(spark: SparkSession, silver_path: str, gold_base: str) -> DataF
     return mart_row_counts(spark, gold_base)
 
 
-def gold_refresh(spark: SparkSession, base: str) -> DataFrame:
-    """Write Silver of the raw dump, refresh the three marts from it, count them."""
-    silver_path = run_dir(spark, "silver")
-    gold_base = run_dir(spark, "gold")
+def gold_refresh(spark: SparkSession, base: str, silver_path: str | None = None,
+                 gold_base: str | None = None) -> DataFrame:
+    """Write Silver of the raw dump, refresh the three marts from it, count them.
+
+    Both folders are replaced; new ones are made where none is named.
+    """
+    silver_path = silver_path or run_dir(spark, "silver")
+    gold_base = gold_base or run_dir(spark, "gold")
     parquet.parquet_overwrite(layers.silver(spark, base), silver_path)
     return refresh_gold(spark, silver_path, gold_base)
 
@@ -172,19 +175,14 @@ def product_mart_from_state(state: DataFrame) -> DataFrame:
     )
 
 
-def incremental_product_merge(spark: SparkSession, state_path: str, mart_path: str,
-                              new_silver: DataFrame) -> DataFrame:
-    """Merge a new Silver load into the stored product state and republish the mart.
+def merge_product_load(spark: SparkSession, table_path: str, new_silver: DataFrame,
+                       load: str) -> DataFrame:
+    """Merge a named load of Silver rows into the stored product table; return the product mart.
 
-    The state keeps unrounded counts and sums, so the merged mart equals
-    a full rebuild over old and new rows.  The new state is written to a
-    new folder (the old one is still being read) and returned with the mart.
+    The table keeps unrounded counts and sums, so after any number of loads
+    the mart equals a full rebuild over all of them.  Only hash buckets with
+    products of the load are rewritten; a load merged before changes nothing.
     """
-    state = parquet.parquet_scan(spark, state_path)
     update = product_state(clean.conform_keys(new_silver))
-    merged = merge_product_state(state, update)
-    new_state_path = f"{state_path.rstrip('/')}-next"
-    parquet.parquet_overwrite(merged, new_state_path)
-    merged_state = parquet.parquet_scan(spark, new_state_path)
-    parquet.parquet_overwrite(product_mart_from_state(merged_state), mart_path)
-    return parquet.parquet_scan(spark, mart_path, PRODUCT_METRICS)
+    return product_mart_from_state(
+        keyed_table.merge_load(update, table_path, ["asin"], load, merge_product_state))

@@ -88,14 +88,14 @@ def test_new_products_cover_dated_products(spark, sf001):
     assert analytics.new_products_per_month(spark, sf001).agg(F.sum("new_products")).first()[0] == dated
 
 
-def test_incremental_merge_equals_rebuild(spark, sf001):
+def test_three_loads_equal_a_rebuild(spark, sf001, tmp_path):
     silver = layers.silver(spark, sf001)
-    first = silver.filter(F.col("review_id").rlike("[A-M]$"))
-    second = silver.filter(~F.col("review_id").rlike("[A-M]$"))
-    base = tempfile.mkdtemp(prefix="inc-")
-    parquet.parquet_overwrite(gold.product_state(clean.conform_keys(first)), f"{base}/state")
-    merged = gold.incremental_product_merge(spark, f"{base}/state", f"{base}/mart", second)
+    part = F.pmod(F.xxhash64("review_id"), F.lit(3))
+    for i in range(3):
+        merged = gold.merge_product_load(spark, str(tmp_path), silver.filter(part == i), f"load {i}")
     assert _rows(merged) == _rows(marts.product_metrics(clean.conform_keys(silver)))
+    again = gold.merge_product_load(spark, str(tmp_path), silver.filter(part == 1), "load 1")
+    assert _rows(again) == _rows(merged)
 
 
 def test_batch_ranges_outside_the_feed_are_empty(spark, sf001):
