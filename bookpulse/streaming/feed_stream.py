@@ -31,8 +31,11 @@ FEED_LINES = T.StructType([
 RECORD_COLUMNS = ["line_id", "received_at", *FEED_RECORD_COLUMNS]
 
 
-def read_feed_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Feed line rows as a stream, oldest files first, a bounded number per batch.
+BATCH_BYTES = 16 << 30
+
+
+def read_feed_stream(spark: SparkSession, landing: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Feed line rows as a stream, oldest files first, about ``batch_bytes`` of files per batch.
 
     Files are picked up directly in ``landing`` or in ``key=value``
     sub-folders (for example ``arrived=2024-01``), as Spark's file source
@@ -40,7 +43,7 @@ def read_feed_stream(spark: SparkSession, landing: str, files_per_batch: int = 1
     """
     return (
         spark.readStream.schema(FEED_LINES)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .option("latestFirst", "false")
         .parquet(landing)
     )
@@ -131,9 +134,10 @@ def snapshot_latest(spark: SparkSession, changes_path: str, keys: Sequence[str],
 # --- jobs ---------------------------------------------------------------
 
 def feed_to_silver(spark: SparkSession, landing: str, silver_path: str, quarantine_path: str,
-                   checkpoint: str, available_now: bool = True) -> list[StreamingQuery]:
+                   checkpoint: str, available_now: bool = True,
+                   batch_bytes: int = BATCH_BYTES) -> list[StreamingQuery]:
     """Append arriving records to the Silver feed table; rejected lines to a quarantine."""
-    lines = read_feed_stream(spark, landing)
+    lines = read_feed_stream(spark, landing, batch_bytes)
     queries = [
         file_sink(stream_records(lines), silver_path, f"{checkpoint}/records", available_now),
         file_sink(stream_rejects(lines), quarantine_path, f"{checkpoint}/rejects", available_now),
@@ -167,13 +171,14 @@ def product_mart_from_components(state: DataFrame) -> DataFrame:
 
 
 def product_metrics_stream(spark: SparkSession, landing: str, changes_path: str,
-                           checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                           checkpoint: str, available_now: bool = True,
+                           batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
     """Keep per-product running components in streaming state; log each batch's updates.
 
     No watermark: a record is never dropped for being late, and the state
     holds one row per product.  The mart is ``current_product_metrics``.
     """
-    lines = read_feed_stream(spark, landing)
+    lines = read_feed_stream(spark, landing, batch_bytes)
     q = epoch_sink(_product_components(stream_records(lines)), changes_path,
                    checkpoint, "update", available_now)
     _finish([q], available_now)
@@ -204,9 +209,10 @@ def late_flag(records: DataFrame, lateness_days: int = 30) -> DataFrame:
 
 def late_review_split(spark: SparkSession, landing: str, on_time_path: str, late_path: str,
                       checkpoint: str, lateness_days: int = 30,
-                      available_now: bool = True) -> list[StreamingQuery]:
+                      available_now: bool = True,
+                      batch_bytes: int = BATCH_BYTES) -> list[StreamingQuery]:
     """On-time records to the Silver feed table, late ones to a quarantine table."""
-    flagged = late_flag(stream_records(read_feed_stream(spark, landing)), lateness_days)
+    flagged = late_flag(stream_records(read_feed_stream(spark, landing, batch_bytes)), lateness_days)
     queries = [
         file_sink(flagged.filter(~F.col("late")), on_time_path, f"{checkpoint}/on_time", available_now),
         file_sink(flagged.filter(F.col("late")), late_path, f"{checkpoint}/late", available_now),
@@ -217,7 +223,8 @@ def late_review_split(spark: SparkSession, landing: str, on_time_path: str, late
 
 def monthly_windows_stream(spark: SparkSession, landing: str, changes_path: str,
                            checkpoint: str, watermark: str = "30 days",
-                           available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True,
+                           batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
     """Per product and UTC day of event time: rating count and sum, behind a watermark.
 
     Records whose event time is older than the watermark (the latest event
@@ -225,7 +232,7 @@ def monthly_windows_stream(spark: SparkSession, landing: str, changes_path: str,
     has passed leave the state.  Days roll up exactly into calendar months
     in ``current_monthly_windows``.
     """
-    records = stream_records(read_feed_stream(spark, landing)).withColumn(
+    records = stream_records(read_feed_stream(spark, landing, batch_bytes)).withColumn(
         "event_time", epoch_seconds_to_timestamp("unixReviewTime"))
     r = F.col("star_rating")
     daily = (
@@ -255,13 +262,14 @@ def current_monthly_windows(spark: SparkSession, changes_path: str) -> DataFrame
 
 
 def dedup_stream(spark: SparkSession, landing: str, changes_path: str, checkpoint: str,
-                 available_now: bool = True) -> StreamingQuery:
+                 available_now: bool = True,
+                 batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
     """Per distinct trimmed line: earliest arrival and copies, kept in streaming state.
 
     State is keyed by the SHA-256 of the trimmed text rather than the text
     itself, so it stays small however long the lines are.
     """
-    accepted = jsonl.accepted_text(read_feed_stream(spark, landing), keep=("line_id", "received_at"))
+    accepted = jsonl.accepted_text(read_feed_stream(spark, landing, batch_bytes), keep=("line_id", "received_at"))
     first = F.min_by(F.struct("received_at", "line_id"), F.struct("received_at", "line_id"))
     grouped = (
         accepted.select(F.sha2("value", 256).alias("text_key"), "line_id", "received_at")
