@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bookpulse import tables
@@ -91,6 +91,30 @@ def table_preview(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
     return insights.table_preview(layers.product_mart(spark, base), n, "asin")
 
 
+def dashboard_for_choices(spark: SparkSession, gold_base: str, min_reviews: int = 15, n: int = 20,
+                          asin: str | None = None) -> DataFrame:
+    """A user's own choices answered from the marts stored in ``gold_base``.
+
+    Section ``rejected`` lists the n products with at least ``min_reviews``
+    ratings that are rejected most often, section ``trend`` the months of
+    the product ``asin``.  Only the stored marts are read.
+    """
+    products = views.read_mart(spark, gold_base, "product_metrics")
+    monthly = views.read_mart(spark, gold_base, "monthly_product_metrics")
+    rejected = insights.top_rejected_products(products, min_reviews, n).select(
+        F.lit("rejected").alias("section"), F.col("rank").alias("position"),
+        F.col("asin").alias("label"), F.col("total_reviews").alias("reviews"), "avg_rating",
+        "rejection_rate_pct")
+    # The window orders no more than the months of one product.
+    trend = monthly.filter(F.col("asin") == F.lit(asin)).select(
+        F.lit("trend").alias("section"),
+        F.row_number().over(Window.orderBy("review_year", "review_month")).alias("position"),
+        F.format_string("%04d-%02d", "review_year", "review_month").alias("label"),
+        F.col("monthly_reviews").alias("reviews"), F.col("monthly_avg_rating").alias("avg_rating"),
+        F.lit(None).cast("double").alias("rejection_rate_pct"))
+    return rejected.unionByName(trend)
+
+
 def dashboard_answers(spark: SparkSession, gold_base: str, asins: list[str] | None = None,
                       seed: int = 42) -> dict[str, DataFrame]:
     """Every dashboard widget answered from written marts, by widget name."""

@@ -123,3 +123,18 @@ def test_command_line_runs_a_job(spark, sf001, tmp_path):
     out = str(tmp_path / "top")
     assert cli.main(["top_rejected_products", "--tables", sf001, "--out", out]) == 0
     assert spark.read.parquet(out).count() == dashboard.top_rejected_products(spark, sf001).count()
+
+
+def test_command_line_answers_choices_from_stored_marts(spark, sf001, tmp_path):
+    from bookpulse import cli
+    marts_dir, out = str(tmp_path / "gold"), str(tmp_path / "answers")
+    assert cli.main(["gold_refresh", "--tables", sf001, "--set", f"gold_base={marts_dir}"]) == 0
+    asin = dashboard.top_reviewed_products(spark, sf001, 2).collect()[1]["asin"]
+    assert cli.main(["dashboard_for_choices", "--tables", marts_dir, "--out", out, "--set", "n=5",
+                     "--set", "min_reviews=3", "--set", f"asin={asin}"]) == 0
+    got = spark.read.parquet(out)
+    rejected = [r["label"] for r in got.filter("section = 'rejected'").orderBy("position").collect()]
+    assert rejected == [r["asin"] for r in dashboard.top_rejected_products(spark, sf001, 3, 5).collect()]
+    trend = [r["reviews"] for r in got.filter("section = 'trend'").orderBy("position").collect()]
+    assert trend == [r["monthly_reviews"]
+                     for r in dashboard.product_monthly_trend(spark, sf001, asin).collect()]
