@@ -8,8 +8,8 @@ Jaccard similarity is the sum of smaller counts over the sum of larger ones.
    shingles occurs in items of its size.  A running count over the document finds
    these windows, and all others are skipped without loss.
 2. Each remaining window gets a 64-bit SimHash.  The fingerprints of the
-   items are indexed by four blocks of 16 bits: two fingerprints within
-   ``RADIUS`` 16 agree in at least one block up to four bits, and the index
+   items are indexed by six blocks of up to 11 bits: two fingerprints within
+   ``RADIUS`` 16 agree in at least one block up to two bits, and the index
    lists each item under every block value that close, so one lookup per
    block finds all items within the radius.
 3. The exact similarity decides.  Texts at the threshold differ by ten bits
@@ -35,8 +35,9 @@ from bookpulse.llm.shingles import WORDS, shingles, texts_word_hashes, word_hash
 SIMILARITY = 0.8
 RADIUS = 16
 ITEMS_PER_PASS = 2000      # bounds the index that each task holds
-_MASKS = np.array([sum(1 << b for b in bits) for n in range(RADIUS // 4 + 1)
-                   for bits in combinations(range(16), n)], np.int64)
+BLOCKS, BLOCK_BITS = 6, 11
+_MASKS = np.array([sum(1 << b for b in bits) for n in range(RADIUS // BLOCKS + 1)
+                   for bits in combinations(range(BLOCK_BITS), n)], np.int64)
 
 
 def simhash(hashes: np.ndarray) -> int:
@@ -53,7 +54,7 @@ def weighted_jaccard(a: np.ndarray, b: np.ndarray) -> float:
 
 
 class ItemIndex:
-    """Benchmark items by the 16-bit blocks of their fingerprints."""
+    """Benchmark items by the blocks of their fingerprints."""
 
     def __init__(self, texts: list[str]):
         self.shingles = [shingles(word_hashes(t.encode("utf-8", "replace"))) for t in texts]
@@ -62,15 +63,16 @@ class ItemIndex:
                         for size in sorted({len(s) for s in self.shingles})}
         self.prints = np.array([simhash(s) for s in self.shingles], np.uint64)
         keys = np.concatenate([
-            (((self.prints >> np.uint64(16 * b)) & np.uint64(0xFFFF)).astype(np.int64)[:, None]
-             ^ _MASKS[None, :]) + (b << 16) for b in range(4)])
+            (((self.prints >> np.uint64(BLOCK_BITS * b)) & np.uint64((1 << BLOCK_BITS) - 1))
+             .astype(np.int64)[:, None] ^ _MASKS[None, :]) + (b << BLOCK_BITS) for b in range(BLOCKS)])
         order = np.argsort(keys, axis=None, kind="stable")
-        self.items = (np.tile(np.arange(len(texts)), 4)[order // len(_MASKS)]).astype(np.int32)
-        self.starts = np.searchsorted(keys.ravel()[order], np.arange((4 << 16) + 1))
+        self.items = (np.tile(np.arange(len(texts)), BLOCKS)[order // len(_MASKS)]).astype(np.int32)
+        self.starts = np.searchsorted(keys.ravel()[order], np.arange((BLOCKS << BLOCK_BITS) + 1))
 
     def near(self, fingerprint: int) -> np.ndarray:
         """All items whose fingerprint lies within the radius."""
-        keys = [(b << 16) + (fingerprint >> 16 * b & 0xFFFF) for b in range(4)]
+        keys = [(b << BLOCK_BITS) + (fingerprint >> BLOCK_BITS * b & (1 << BLOCK_BITS) - 1)
+                for b in range(BLOCKS)]
         found = np.unique(np.concatenate(
             [self.items[self.starts[k]:self.starts[k + 1]] for k in keys]))
         return found[np.bitwise_count(self.prints[found] ^ np.uint64(fingerprint)) <= RADIUS]
@@ -128,8 +130,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame,
         ids, texts = [r["item_id"] for r in rows], [r["text"] for r in rows]
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = ItemIndex(texts) if texts else None
-            for batch in batches if index else ():
+            index = None
+            for batch in batches if texts else ():
+                index = index or ItemIndex(texts)
                 found = []
                 hashed = texts_word_hashes(batch["text"].cast(pa.binary()).to_pylist())
                 for row, words in enumerate(hashed):
