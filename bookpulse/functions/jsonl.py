@@ -19,8 +19,8 @@ succeeds.  Line text is only ever parsed as data, never evaluated.
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 # Standard JSON only: no single quotes, no NaN or Infinity, no comments.
 JSON_OPTIONS = {
@@ -40,12 +40,26 @@ def trim_ws(c: Column) -> Column:
 
 
 def as_record_array(trimmed: Column, schema: StructType | None = None) -> Column:
-    """Parse ``[trimmed]`` as an array of objects of ``schema`` (no fields if None)."""
-    element = schema.simpleString() if schema is not None else "struct<>"
+    """Parse ``[trimmed]`` as an array of objects of ``schema`` (no fields if None).
+
+    String columns come as variants, which keep the value's JSON type; see
+    ``field_value``.
+    """
+    element = "struct<>" if schema is None else StructType([
+        StructField(f.name, VariantType() if f.dataType == StringType() else f.dataType)
+        for f in schema.fields]).simpleString()
     return F.from_json(F.concat(F.lit("["), trimmed, F.lit("]")), f"array<{element}>",
                        JSON_OPTIONS)
 
 
+def field_value(record: Column, field: StructField) -> Column:
+    """A field of a parsed record; a string column is NULL unless the value is a JSON string."""
+    value = record[field.name]
+    if field.dataType != StringType():
+        return value
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
 def closes_cleanly(trimmed: Column) -> Column:
     """True when ``{"v": trimmed}`` parses, skipping values without building them."""
     wrapped = F.from_json(F.concat(F.lit('{"v":'), trimmed, F.lit("}")),

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookpulse.functions import int_part, strict_date
+from bookpulse.functions.jsonl import JSON_OPTIONS
 from bookpulse.operators.ordering import exact_group_quantiles
 
 
@@ -24,24 +25,41 @@ def _json_type(variant_type: Column, raw: Column) -> Column:
     )
 
 
+def _type_by_text(raw: Column) -> Column:
+    """JSON value type judged by the value's text alone."""
+    return (
+        F.when(raw.isNull(), F.lit("null"))
+        .when(raw.startswith("{"), F.lit("object"))
+        .when(raw.startswith("["), F.lit("array"))
+        .when(raw.isin("true", "false"), F.lit("boolean"))
+        .when(raw.rlike(r"^-?[0-9]+\z"), F.lit("integer"))
+        .when(raw.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"), F.lit("number"))
+        .otherwise(F.lit("string"))
+    )
+
+
 def feed_schema_drift(accepted: DataFrame) -> DataFrame:
     """Per feed file, key and JSON value type: how many records carry them.
 
     ``accepted`` holds ``file_name`` and the accepted record text as
-    ``value``.  Each record is parsed twice, as a variant (for the value
+    ``value``.  Each record is parsed twice, as variants (for the value
     type) and as text values (to tell integers from fractions, which a
-    variant normalizes away).
+    variant normalizes away).  Both list the keys in the order written, so
+    a repeated key keeps all its values; it counts once per type.  A record
+    with a nested object that repeats a key has no variants; its types are
+    judged by the text, so there a quoted number counts as a number.
     """
-    typed = accepted.select(
-        "file_name",
-        F.expr("try_variant_get(try_parse_json(value), '$', 'map<string,variant>')").alias("vm"),
-        F.from_json("value", "map<string,string>", {"allowSingleQuotes": "false"}).alias("sm"),
-    )
-    pairs = typed.select("file_name", "sm", F.explode("vm").alias("key", "v"))
+    variants = F.map_entries(F.from_json("value", "map<string,variant>", JSON_OPTIONS))
+    entries = accepted.select("file_name", F.arrays_zip(
+        F.coalesce(variants, F.array()).alias("v"),
+        F.map_entries(F.from_json("value", "map<string,string>", JSON_OPTIONS)).alias("s")).alias("e"))
+    types = F.transform("e", lambda e: F.struct(
+        e["s"]["key"].alias("key"),
+        F.when(e["v"].isNull(), _type_by_text(e["s"]["value"])).otherwise(
+            _json_type(F.schema_of_variant(e["v"]["value"]), e["s"]["value"])).alias("json_type")))
     return (
-        pairs.select("file_name", "key",
-                     _json_type(F.expr("schema_of_variant(v)"), F.col("sm")[F.col("key")])
-                     .alias("json_type"))
+        entries.select("file_name", F.explode(F.array_distinct(types)).alias("t"))
+        .select("file_name", "t.key", "t.json_type")
         .groupBy("file_name", "key", "json_type").agg(F.count(F.lit(1)).alias("records"))
     )
 

@@ -141,7 +141,7 @@ def batch_append(spark: SparkSession, base: str, max_rows: int = 100_000) -> Dat
     numbered = batches.number_batches(accepted, max_rows).select("batch_id", "value")
     jsonl.write_json_text(numbered, text_path, partition_by=("batch_id",))
     united = jsonl.jsonl_infer(spark, text_path)
-    ordered = united.select("batch_id", *[c for c in united.columns if c != "batch_id"])
+    ordered = united.select("batch_id", *[jsonl.quoted(c) for c in united.columns if c != "batch_id"])
 
     parquet.parquet_append(ordered, union_path)
     return parquet.parquet_scan(spark, union_path)

@@ -15,9 +15,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
-from bookpulse.functions.jsonl import accepted, as_record_array, trim_ws
+from bookpulse.functions.jsonl import JSON_OPTIONS, accepted, as_record_array, field_value, trim_ws
 from bookpulse.schemas import FEED_RECORD
 
 BLANK, RECORD, REJECTED = "blank", "record", "rejected"
@@ -71,7 +71,7 @@ def jsonl_scan(lines: DataFrame, schema: StructType = FEED_RECORD,
     classified = classify_lines(lines, schema=schema)
     return (
         classified.filter(F.col("kind") == RECORD)
-        .select(*keep, *[F.col("record")[f.name].alias(f.name) for f in schema.fields])
+        .select(*keep, *[field_value(F.col("record"), f).alias(f.name) for f in schema.fields])
     )
 
 
@@ -95,16 +95,28 @@ def jsonl_infer(spark: SparkSession, text_path: str) -> DataFrame:
     Columns are the union of keys in name order; integers give bigint,
     integers mixed with fractions give double, objects give structs of
     their keys' union, and a mix that fits no single type gives string
-    holding each value's JSON text.  Inference scans every record.
+    holding each value's JSON text.  A key whose values are all empty
+    objects gives string too, since a struct needs a field.  Inference scans
+    every record.  Keys that differ only in case need a session with
+    ``spark.sql.caseSensitive`` on.
     """
-    inferred = (
-        spark.read.option("samplingRatio", "1.0")
-        .option("allowSingleQuotes", "false")
-        .option("allowNonNumericNumbers", "false")
-        .option("mode", "PERMISSIVE")
-        .json(text_path)
-    )
-    return inferred.select(*sorted(inferred.columns, key=name_order))
+    reader = spark.read.options(samplingRatio="1.0", **JSON_OPTIONS)
+    inferred = reader.json(text_path)
+    # One row per key, as many as the table has columns.
+    keys = spark.read.text(text_path).select(F.explode(F.map_keys(
+        F.from_json("value", "map<string,string>", JSON_OPTIONS))).alias("key")).distinct()
+    fieldless = sorted({r["key"] for r in keys.collect()} - set(inferred.columns))
+    if fieldless:
+        schema = StructType(list(inferred.schema.fields))
+        for key in fieldless:
+            schema = schema.add(key, StringType())
+        inferred = reader.schema(schema).json(text_path)
+    return inferred.select(*[quoted(c) for c in sorted(inferred.columns, key=name_order)])
+
+
+def quoted(name: str) -> str:
+    """A column name as written in SQL, so that dots are no field access."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def name_order(name: str) -> str:
@@ -113,8 +125,13 @@ def name_order(name: str) -> str:
 
 
 def write_json_text(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Write a ``value`` text column as JSON-lines files (appending)."""
-    writer = df.write.mode("append").option("compression", "gzip")
+    """Write a ``value`` text column as JSON-lines files (appending).
+
+    Line breaks can only stand between the tokens of a record; they become
+    spaces, so that a record stays on one line.
+    """
+    one_line = df.withColumn("value", F.translate("value", "\r\n", "  "))
+    writer = one_line.write.mode("append").option("compression", "gzip")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.text(path)

@@ -51,6 +51,37 @@ def test_scan_accepts_only_single_objects(spark):
                         '{"asin":"E"} {"asin":"F"}'}
 
 
+def test_values_of_another_type_leave_string_columns_null(spark):
+    # Made-up records with numbers, objects and nulls where text belongs.
+    lines = _lines(spark, ['{"asin":5,"summary":"s"}', '{"asin":"A","summary":{"k":1,"k":2}}',
+                           '{"asin":"5","summary":null,"reviewText":"\\u00e9\\n"}'])
+    got = [(r["asin"], r["summary"], r["reviewText"]) for r in jsonl.jsonl_scan(lines).orderBy("line_id").collect()]
+    assert got == [(None, "s", None), ("A", None, None), ("5", None, "é\n")]
+
+
+def test_inference_takes_odd_keys(spark, tmp_path):
+    # Made-up records: a dotted key, an empty object, line breaks between tokens.
+    lines = _lines(spark, ['{"a.b":1,"e":{}}', '{"a.b":2,\r"c":\n"x"}', '{"c":"y","e":{}}'])
+    jsonl.write_json_text(jsonl.accepted_text(lines), str(tmp_path / "j"))
+    out = jsonl.jsonl_infer(spark, str(tmp_path / "j"))
+    assert out.dtypes == [("a.b", "bigint"), ("c", "string"), ("e", "string")]
+    assert sorted(map(tuple, out.collect()), key=str) == [
+        (1, None, "{}"), (2, "x", None), (None, "y", "{}")]
+    union = str(tmp_path / "union")
+    for copies in (1, 2):
+        parquet.parquet_append(out, union)
+        assert parquet.parquet_scan(spark, union).count() == 3 * copies
+
+
+def test_drift_counts_repeated_keys(spark):
+    # Made-up records that repeat a key, at the top and inside an object.
+    lines = _lines(spark, ['{"a":1,"a":"x","b":2.0}', '{"a":1,"a":2,"b":null}', '{"a":[1],"b":{"k":1,"k":2}}'])
+    accepted = jsonl.accepted_text(lines.withColumn("file_name", F.lit("f")), keep=("file_name",))
+    got = {(r["key"], r["json_type"]): r["records"] for r in feed_ops.feed_schema_drift(accepted).collect()}
+    assert got == {("a", "integer"): 2, ("a", "string"): 1, ("a", "array"): 1,
+                   ("b", "number"): 1, ("b", "null"): 1, ("b", "object"): 1}
+
+
 def test_numbered_batches_are_full_except_last(spark):
     n = 2503
     df = spark.range(n).select(F.col("id").alias("line_id"),
