@@ -84,14 +84,19 @@ def _texts(column: pa.Array) -> list[bytes]:
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
 
 
-def _sample(documents: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
-    """Labelled documents with the smallest id hashes, at most ``rows`` of each class."""
+def _sample(documents: DataFrame, labels: DataFrame, rows: int) -> tuple[DataFrame, np.ndarray]:
+    """Labelled documents with the smallest id hashes, at most ``rows`` of each class.
+
+    Also returns how many labels each document stands for, by class.
+    """
     order = F.xxhash64("doc_id")
     known = labels.filter("doc_id IS NOT NULL AND quality IN (0, 1)").select(
         "doc_id", F.col("quality").alias("label"))
     picked = [known.filter(F.col("label") == q).orderBy(order).limit(rows) for q in (0, 1)]
     ids = picked[0].unionByName(picked[1]).dropDuplicates(["doc_id"])
-    return documents.select("doc_id", "text").join(F.broadcast(ids), "doc_id").filter("text <> ''")
+    totals = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+    stands_for = np.array([max(1.0, totals.get(q, 0) / rows) for q in (0, 1)])
+    return documents.select("doc_id", "text").join(F.broadcast(ids), "doc_id").filter("text <> ''"), stands_for
 
 
 def _dictionary(pieces: list[bytes]) -> bytes:
@@ -100,13 +105,16 @@ def _dictionary(pieces: list[bytes]) -> bytes:
     return b"\n".join(p[:share] for p in pieces)[:DICTIONARY_BYTES]
 
 
-def _fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> tuple[float, ...]:
-    """Weights of a ridge-regularised logistic regression, by Newton's method."""
+def _fit_logistic(x: np.ndarray, y: np.ndarray, times: np.ndarray, ridge: float = 1e-2) -> tuple[float, ...]:
+    """Weights of a ridge-regularised logistic regression, by Newton's method.
+
+    Each row counts as often as ``times`` says.
+    """
     w = np.zeros(x.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x.T * (p * (1 - p))) @ x + ridge * np.eye(len(w)),
-                               x.T @ (y - p) - ridge * w)
+        step = np.linalg.solve((x.T * (times * p * (1 - p))) @ x + ridge * np.eye(len(w)),
+                               x.T @ (times * (y - p)) - ridge * w)
         w += step
         if np.abs(step).max() < 1e-8:
             break
@@ -121,9 +129,11 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame,
     the sample feeds the dictionaries, with a piece of bounded length from a
     pseudo-random place of each document; the other half, with whole texts,
     fits the calibration, so that it sees sizes as new documents have them.
+    There each document counts for all labels of its class that it stands
+    for, so scores keep the share of good documents among all labels.
     Without bad examples every text scores 1, and without good ones 0.
     """
-    sample = _sample(documents, labels, rows)
+    sample, stands_for = _sample(documents, labels, rows)
     half = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2))
     at = 1 + F.pmod(F.xxhash64("doc_id", F.lit(2)), F.greatest(
         F.length("text") - PIECE_CHARS, F.lit(0)) + 1)
@@ -143,7 +153,9 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame,
 
     measured = np.array([tuple(r) for r in sample.filter(half == 1).select("label", "text").mapInArrow(
         measure, "label int, d double, r double, n double").collect()], dtype=float).reshape(-1, 4)
-    return QualityModel(good, bad, _fit_logistic(_terms(measured[:, 1:]), measured[:, 0]))
+    label = measured[:, 0]
+    return QualityModel(good, bad, _fit_logistic(
+        _terms(measured[:, 1:]), label, stands_for[label.astype(int)]))
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
