@@ -7,16 +7,21 @@ Other secrets have no format, but they do not compress.  Wherever a word
 such as ``credential`` or ``bearer`` announces a secret, the strings that
 follow are candidates.  Each is compressed together with the text around it
 by a zstandard compressor primed with a dictionary of code, identifiers and
-ordinary text.  The bytes that the candidate adds, divided by its length,
-are its novelty: names and words come almost free, random strings cost most
-of what they hold.
+ordinary text.  The bytes that the candidate adds, divided by what random
+strings of its length and alphabet add in the same place, are its novelty:
+known names and words come almost free, secrets cost as much as random
+strings.  So do short names that the dictionary lacks; these are told apart by
+their pairs of characters, which are those of ordinary text.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
@@ -37,7 +42,12 @@ CONTEXT = re.compile("|".join(map(re.escape, CONTEXT_WORDS)))
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~.-]{16,}")
 REACH = 48                 # characters after the announcing word where a candidate may start
 AROUND = 128               # characters before a candidate that it is compressed with
-NOVELTY = 0.98             # added bytes per character from which a string is reported
+NOVELTY = 0.8              # share of a random string's added bytes from which a string is reported
+RANDOM_STRINGS = 4         # that a candidate is compared with
+#: What is judged of a candidate: its parts between dots, as in signed web tokens, and all of it.
+PARTS = (re.compile(r"[^.]{16,1024}"), re.compile(r".{16,1024}"))
+#: Characters that come together in the alphabets of keys; signs come alone.
+ALPHABETS = ("0123456789", "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ", *"+/_=~.-")
 SAMPLE_DOCUMENTS = 2000    # documents that feed the dictionary
 DICTIONARY_BYTES = 32 * 1024
 
@@ -53,6 +63,24 @@ authentication authorization configuration environment application development p
 get_secret_value create_access_token validate_token refresh_token_expires_in session_cookie_name
 http://localhost:8080/api/v1/users https://www.example.com/index.html application/json; charset=utf-8
 """
+#: Words that names in code are made of, for the pairs of letters they hold.
+NAME_WORDS = """
+abstract action adapter address archive array article attribute background balance binary branch buffer builder
+button cache calendar callback campaign category certificate channel checkout class cluster column command comment
+commit company compiler component connection constant container content context contract counter country coverage
+current database default delivery dependency description device dialog dictionary directory discount document domain
+download driver duplicate editor element employee encoding endpoint engine event exception exchange executor factory
+feature fetch field filter folder format forward frame function generator global graph group handler header health
+history image import index inventory iterator journal keyboard language layout library license listener local location
+machine mapping market matrix measure member memory message method metric migration mobile model module monitor network
+notification number object operator option order output package parameter parent partition payment permission person
+physical platform player plugin policy position previous priority private process product profile program project
+property protocol provider public purchase query queue random reader record reference region register relation release
+remote report request resource response result return review route runtime sample schedule schema search section
+selector sequence service shadow shipping signal snapshot source standard status storage stream string structure student
+style support switch symbol system table target template temporary thread timeout toolbar transaction transfer trigger
+unit update upload utility validator value variable vector vendor version video virtual visible volume window worker
+"""
 
 
 def known_spans(text: str) -> list[tuple[str, int, int]]:
@@ -67,6 +95,25 @@ def known_spans(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+@lru_cache(1024)
+def random_strings(length: int, alphabet: str) -> list[bytes]:
+    """Random strings over an alphabet, the same at every call."""
+    pick = random.Random(f"{length} {alphabet}")
+    return ["".join(pick.choices(alphabet, k=length)).encode() for _ in range(RANDOM_STRINGS)]
+
+
+def alphabet_of(value: str) -> str:
+    """All characters of the groups that ``value`` draws from."""
+    return "".join(group for group in ALPHABETS if not set(group).isdisjoint(value))
+
+
+def pair_shares(text: bytes) -> np.ndarray:
+    """How often each byte follows each other byte, as a share."""
+    codes = np.frombuffer(text, np.uint8).astype(np.int64)
+    pairs = np.bincount(codes[:-1] * 256 + codes[1:], minlength=1 << 16).reshape(256, 256) + 0.1
+    return pairs / pairs.sum(axis=1, keepdims=True)
+
+
 class NoveltyScanner:
     """Compressor that measures how much a string adds to its surroundings."""
 
@@ -74,12 +121,30 @@ class NoveltyScanner:
         data = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self.compressor = zstandard.ZstdCompressor(
             level=19, dict_data=data, write_checksum=False, write_content_size=False, write_dict_id=False)
+        names = NAME_WORDS + NAME_WORDS.title() + NAME_WORDS.upper()
+        self.pair_bits = -np.log2(pair_shares(dictionary) / 2 + pair_shares((CODE + names).encode()) / 2)
+
+    def is_readable(self, value: str) -> bool:
+        """Whether ``value`` is likelier as ordinary text than as a random string.
+
+        Signs stand between words, as spaces do.
+        """
+        codes = np.frombuffer(re.sub("[^A-Za-z0-9]", " ", value).encode(), np.uint8)
+        return self.pair_bits[codes[:-1], codes[1:]].mean() < np.log2(len(alphabet_of(value)))
 
     def novelty(self, before: str, value: str) -> float:
-        """Compressed bytes per character that ``value`` adds after ``before``."""
+        """Compressed bytes that ``value`` adds after ``before``, over those of random strings."""
         start = before.encode("utf-8", "replace")
-        added = len(self.compressor.compress(start + value.encode())) - len(self.compressor.compress(start))
-        return added / len(value)
+        alone = len(self.compressor.compress(start))
+        added = len(self.compressor.compress(start + value.encode())) - alone
+        others = [len(self.compressor.compress(start + other)) - alone
+                  for other in random_strings(len(value), alphabet_of(value))]
+        return added * len(others) / max(1, sum(others))
+
+    def is_novel(self, before: str, value: str) -> bool:
+        """Whether any part of ``value`` is as novel as a random string."""
+        return any(not self.is_readable(part[0]) and self.novelty(before, part[0]) >= NOVELTY
+                   for parts in PARTS for part in parts.finditer(value))
 
     def spans(self, text: str, known: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
         """Novel strings in sensitive context that no known span touches."""
@@ -90,14 +155,17 @@ class NoveltyScanner:
             lowered = re.sub("[A-Z]+", lambda m: m[0].lower(), text)
         found, at = [], 0
         for word in CONTEXT.finditer(lowered):
+            last = None        # end of the latest secret; its next line may follow
             for m in CANDIDATE.finditer(text, max(at, word.end())):
-                if m.start() > word.end() + REACH:
+                if m.start() > word.end() + REACH and not (
+                        last and m.start() <= last + REACH and text[last:m.start()].isspace()):
                     break
                 at = m.end()
                 if any(s < m.end() and m.start() < e for _, s, e in known):
                     continue
-                if self.novelty(text[max(0, m.start() - AROUND):m.start()], m[0]) >= NOVELTY:
+                if self.is_novel(text[max(0, m.start() - AROUND):m.start()], m[0]):
                     found.append((NOVEL, *m.span()))
+                    last = m.end()
         return found
 
 
