@@ -10,11 +10,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookpulse.llm import decontaminate, language_id, line_dedup, ngram_join, packing, pii, secret_scan
+from bookpulse.llm import collocations as phrases
+from bookpulse.llm import decontaminate, language_id, line_dedup, ngram_join, packing, pii, secret_scan, warc, whitening
 from bookpulse.llm import quality_model as quality
 from bookpulse.llm import quality_rules as rules
 from bookpulse.llm import url_filter as urls
 from bookpulse.llm.digests import by_start, count_kind, span_list
+from bookpulse.session import run_dir
 from bookpulse.tables import read_table
 
 
@@ -98,3 +100,23 @@ def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Allow-or-block verdict per crawled page."""
     return urls.url_filter(read_table(spark, tables, "pages"))
+
+
+def collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.collocations(documents(spark, tables))
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Write every page to compressed WARC archives and list what the archives hold."""
+    path = run_dir(spark, "warc")
+    warc.write_archives(read_table(spark, tables, "pages"), path)
+    page = "try_cast(regexp_extract({}, '<urn:x-page:([0-9-]+)>', 1) AS long)".format
+    return warc.read_archives(spark, path, payloads=False).select(
+        F.expr(page("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.expr(page("refers_to")).alias("refers_to"), "problem")
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Embeddings on their 32 leading components, scaled to unit variance."""
+    return whitening.whiten(read_table(spark, tables, "embeddings"))
