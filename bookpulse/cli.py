@@ -22,9 +22,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bookpulse.plans import analytics, bronze, dashboard, feed, gold, mining, quality
+from bookpulse.plans import analytics, bronze, corrections, dashboard, feed, gold, mining, publish, quality
 
-_MODULES = (bronze, gold, dashboard, quality, analytics, feed, mining)
+_MODULES = (bronze, gold, publish, corrections, dashboard, quality, analytics, feed, mining)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

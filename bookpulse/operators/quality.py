@@ -40,6 +40,28 @@ def check_rating_range(products: DataFrame) -> DataFrame:
                       (F.col("avg_rating") < 1.0) | (F.col("avg_rating") > 5.0))
 
 
+#: What makes a mart row unfit for the dashboard: a name for each rule and when a row breaks it.
+MART_ROW_RULES = {
+    "product_metrics": {
+        "key_missing": "asin IS NULL",
+        "no_ratings": "total_reviews <= 0",
+        "rating_out_of_range": "avg_rating < 1.0 OR avg_rating > 5.0",
+    },
+    "monthly_product_metrics": {
+        "key_missing": "asin IS NULL",
+        "year_too_early": "review_year < 1990",
+        "no_such_month": "review_month NOT BETWEEN 1 AND 12",
+    },
+    "reviewer_metrics": {"key_missing": "reviewerID IS NULL"},
+}
+
+
+def broken_rules(mart: str) -> Column:
+    """The names of the rules that a row of this mart breaks; a NULL condition breaks none."""
+    return F.filter(F.array(*[F.when(F.expr(broken), F.lit(name))
+                              for name, broken in MART_ROW_RULES[mart].items()]), lambda name: name.isNotNull())
+
+
 def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Row count of each named table, NULL keys and repeated rows included."""
     parts = [

@@ -52,12 +52,19 @@ def write_gold(spark: SparkSession, silver_path: str, gold_base: str) -> None:
     by product inside each so product lookups skip row groups.
     """
     keyed = clean.conform_keys(parquet.parquet_scan(spark, silver_path))
-    parquet.parquet_overwrite(marts.product_metrics(keyed), f"{gold_base}/product_metrics")
     dated = clean.require_period(clean.add_review_period(keyed))
-    parquet.partitioned_overwrite(
-        marts.monthly_product_metrics(dated), f"{gold_base}/monthly_product_metrics",
-        ["review_year", "review_month"], sort_by=["asin"])
-    parquet.parquet_overwrite(marts.reviewer_metrics(keyed), f"{gold_base}/reviewer_metrics")
+    write_mart(marts.product_metrics(keyed), gold_base, "product_metrics")
+    write_mart(marts.monthly_product_metrics(dated), gold_base, "monthly_product_metrics")
+    write_mart(marts.reviewer_metrics(keyed), gold_base, "reviewer_metrics")
+
+
+def write_mart(rows: DataFrame, gold_base: str, mart: str) -> None:
+    """Replace one mart below ``gold_base``, the monthly one in its year and month folders."""
+    path = f"{gold_base}/{mart}"
+    if mart == "monthly_product_metrics":
+        parquet.partitioned_overwrite(rows, path, ["review_year", "review_month"], sort_by=["asin"])
+    else:
+        parquet.parquet_overwrite(rows, path)
 
 
 def mart_row_counts(spark: SparkSession, gold_base: str, name_col: str = "mart") -> DataFrame:

@@ -20,13 +20,13 @@ def landed_bronze(spark: SparkSession, base: str) -> DataFrame:
     return clean.as_landed(tables.raw_reviews(spark, base))
 
 
-def silver(spark: SparkSession, base: str) -> DataFrame:
-    """Silver rows of the raw dump.
+def silver(spark: SparkSession, base: str, load: str = "raw_reviews") -> DataFrame:
+    """Silver rows of the raw dump, or of another raw load.
 
     Rows whose id would land as NULL (NULL or empty text) are filtered on
     the raw column first, a predicate the Parquet reader can apply itself.
     """
-    raw = tables.raw_reviews(spark, base)
+    raw = tables.read_table(spark, base, load)
     has_id = F.col("review_id").isNotNull() & (F.col("review_id") != F.lit(""))
     return clean.silver_reviews(clean.as_landed(raw.filter(has_id)))
 

@@ -47,6 +47,14 @@ for _c in BRONZE_COLUMNS:
         _TYPED.append(_c)
 SILVER_SELECT = ",\n       ".join(_TYPED)
 
+
+def silver_of(load: str) -> str:
+    """SQL for the Silver rows of a raw load."""
+    return f"""SELECT {SILVER_SELECT}
+  FROM (SELECT {LANDED_SELECT} FROM {load}) AS landed
+  WHERE review_id IS NOT NULL"""
+
+
 # CTEs: landed (Bronze as read back), silver, keyed (mart key names),
 # dated (rows with a review period).
 LAYERS = f"""landed AS (

@@ -2,6 +2,7 @@
 
 A deployment folder holds one Parquet table per input:
 ``raw_reviews`` (the raw tab-separated dump as string rows),
+``latest_reviews`` (the raw load that followed it, same columns),
 ``feed_lines`` (the JSON-lines feed, one row per received line) and
 ``marketplaces`` (the market reference table).
 """

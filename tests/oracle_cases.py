@@ -9,8 +9,8 @@ from collections import Counter
 
 import duckdb
 
-from bookpulse.plans import (analytics, analytics_sql, bronze, dashboard, dashboard_sql, feed,
-                             feed_sql, gold, gold_sql, mining, quality, quality_sql)
+from bookpulse.plans import (analytics, analytics_sql, bronze, corrections, dashboard, dashboard_sql, feed,
+                             feed_sql, gold, gold_sql, mining, publish, quality, quality_sql)
 
 CASES = {
     "tsv_land": (bronze.tsv_land, gold_sql.TSV_LANDED_ROWS),
@@ -25,6 +25,8 @@ CASES = {
     "product_title_summary": (gold.product_title_summary, gold_sql.PRODUCT_TITLE_SUMMARY),
     "gold_refresh": (gold.gold_refresh, gold_sql.GOLD_REFRESH_COUNTS),
     "rebuild_from_bronze": (gold.rebuild_from_bronze, gold_sql.REBUILD_COUNTS),
+    "gold_publish_checked": (publish.gold_publish_checked, gold_sql.PUBLISHED_ROWS),
+    "corrected_load_to_gold": (corrections.corrected_load_to_gold, gold_sql.CORRECTED_LOAD_CHANGES),
     "gold_views": (gold.gold_views, gold_sql.MONTHLY_PRODUCT_METRICS),
     "global_kpis": (dashboard.global_kpis, dashboard_sql.GLOBAL_KPIS),
     "monthly_rollup_top": (dashboard.monthly_rollup_top, dashboard_sql.MONTHLY_ROLLUP_TOP),
@@ -91,7 +93,7 @@ CASES = {
                                     feed_sql.BATCH_RANGE_1_TO_89),
 }
 
-TABLES = ("raw_reviews", "feed_lines", "marketplaces")
+TABLES = ("raw_reviews", "latest_reviews", "feed_lines", "marketplaces")
 
 
 def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

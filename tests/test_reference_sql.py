@@ -16,6 +16,7 @@ ODD_CASES = [
     "product_title_variants", "review_length_by_rating", "jsonl_scan", "feed_rejected_lines",
     "feed_schema_drift", "feed_arrival_lag", "feed_to_gold", "feed_upsert_latest_review",
     "unified_review_silver", "batch_split", "product_source_rating_gap",
+    "gold_publish_checked", "corrected_load_to_gold",
 ]
 
 
