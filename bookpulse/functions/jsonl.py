@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, VariantType
 
 # Standard JSON only: no single quotes, no NaN or Infinity, no comments.
 JSON_OPTIONS = {
@@ -39,25 +39,40 @@ def trim_ws(c: Column) -> Column:
     return F.btrim(c, F.lit(EDGE_WHITESPACE))
 
 
+def _as_parsed(field: StructField) -> DataType:
+    """The type to parse a column with: a variant where only the value's own JSON type tells if it fits."""
+    texts = (StringType(), ArrayType(StringType()), MapType(StringType(), StringType()))
+    return VariantType() if field.dataType in texts else field.dataType
+
+
 def as_record_array(trimmed: Column, schema: StructType | None = None) -> Column:
     """Parse ``[trimmed]`` as an array of objects of ``schema`` (no fields if None).
 
-    String columns come as variants, which keep the value's JSON type; see
-    ``field_value``.
+    Columns that hold text come as variants; see ``field_value``.
     """
     element = "struct<>" if schema is None else StructType([
-        StructField(f.name, VariantType() if f.dataType == StringType() else f.dataType)
-        for f in schema.fields]).simpleString()
+        StructField(f.name, _as_parsed(f)) for f in schema.fields]).simpleString()
     return F.from_json(F.concat(F.lit("["), trimmed, F.lit("]")), f"array<{element}>",
                        JSON_OPTIONS)
 
 
 def field_value(record: Column, field: StructField) -> Column:
-    """A field of a parsed record; a string column is NULL unless the value is a JSON string."""
-    value = record[field.name]
-    if field.dataType != StringType():
+    """A field of a parsed record.
+
+    Text columns, lists and maps of text are NULL unless all their values are
+    JSON strings (or null inside a list or map).
+    """
+    value, kind = record[field.name], field.dataType.simpleString()
+    if _as_parsed(field) != VariantType():
         return value
-    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    if kind == "string":
+        fits = F.schema_of_variant(value) == "STRING"
+    elif kind == "array<string>":
+        fits = F.schema_of_variant(value).isin("ARRAY<STRING>", "ARRAY<VOID>")
+    else:
+        entries = F.map_values(F.try_variant_get(value, "$", "map<string,variant>"))
+        fits = F.forall(entries, lambda v: v.isNull() | F.schema_of_variant(v).isin("STRING", "VOID"))
+    return F.when(fits, F.try_variant_get(value, "$", kind))
 
 
 def closes_cleanly(trimmed: Column) -> Column:

@@ -5,17 +5,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from bookpulse import tables
 from bookpulse.functions import strict_date
 from bookpulse.operators import feed as feed_ops
 from bookpulse.operators import marts
 from bookpulse.plans import layers
-from bookpulse.schemas import FEED_RECORD_COLUMNS
+from bookpulse.schemas import FEED_RECORD, FEED_RECORD_COLUMNS
 from bookpulse.session import run_dir
-from bookpulse.sources import batches, jsonl, keyed_table, parquet
+from bookpulse.sources import batches, jsonl, keyed_table, parquet, union
 
 BATCH_COLUMNS = ["line_id", "batch_id", *FEED_RECORD_COLUMNS]
+FILE_BATCH_SCHEMA = StructType([StructField("file_name", StringType()), StructField("line_no", LongType()),
+                                *FEED_RECORD.fields, StructField("batch_id", IntegerType())])
 
 
 def feed_records(spark: SparkSession, base: str,
@@ -125,26 +128,46 @@ def resume_batch_append(spark: SparkSession, batches_path: str, union_path: str,
             .parquet(union_path).select(*BATCH_COLUMNS))
 
 
-def batch_append(spark: SparkSession, base: str, max_rows: int = 100_000) -> DataFrame:
-    """Append schema-drifting feed batches into one table by column name.
+def append_feed_lines(lines: DataFrame, table: str, max_rows: int = 100_000) -> DataFrame:
+    """Append the records of feed lines to a table whose columns follow the records' keys; return the table.
 
     Accepted lines are numbered into batches and kept as JSON text in
     ``batch_id`` folders (the Bronze form of the feed).  Reading that folder
     infers one schema over every batch, which is the union of the batches'
     own schemas with each column at its widest type, so a single scan
-    unites all batches by name; the rows are then appended to the union
-    table.
+    unites all batches by name.  Further appends may bring other columns and
+    types; appending the same lines again doubles their rows.
     """
+    spark = lines.sparkSession
     text_path = run_dir(spark, "feed-json-batches")
-    union_path = run_dir(spark, "feed-union")
-    accepted = jsonl.accepted_text(tables.feed_lines(spark, base), keep=("line_id", "received_at"))
+    accepted = jsonl.accepted_text(lines, keep=("line_id", "received_at"))
     numbered = batches.number_batches(accepted, max_rows).select("batch_id", "value")
     jsonl.write_json_text(numbered, text_path, partition_by=("batch_id",))
     united = jsonl.jsonl_infer(spark, text_path)
     ordered = united.select("batch_id", *[jsonl.quoted(c) for c in united.columns if c != "batch_id"])
+    union.append_rows(ordered, table)
+    return union.read_appended(united.sparkSession, table)
+
+
+def batch_append(spark: SparkSession, base: str, max_rows: int = 100_000) -> DataFrame:
+    """Append the feed's batches, whose inferred schemas drift, to one new table by column name."""
+    return append_feed_lines(tables.feed_lines(spark, base), run_dir(spark, "feed-union"), max_rows)
 
-    parquet.parquet_append(ordered, union_path)
-    return parquet.parquet_scan(spark, union_path)
+
+def batch_feed_files(spark: SparkSession, files: str, batches_path: str, quarantine_path: str,
+                     max_rows: int = 100_000) -> DataFrame:
+    """Turn a folder of gzip JSON-lines files into numbered record batches; return the batches.
+
+    Records are numbered by file name (in code-point order) and position in
+    the file, so the batches don't depend on how the files were read.  Rejected
+    lines go to the quarantine with file name, position and text.
+    """
+    records, rejected = jsonl.scan_feed_files(spark, files, run_dir(spark, "feed-parsed"))
+    parquet.parquet_append(rejected, quarantine_path)
+    numbered = batches.number_batches(records, max_rows, order=("file_name", "line_no"))
+    batches.write_batches(numbered, batches_path, max_rows)
+    return batches.batch_range_scan(spark, batches_path, 1, 2 ** 31 - 1, FILE_BATCH_SCHEMA).select(
+        "file_name", "line_no", "batch_id", *FEED_RECORD_COLUMNS)
 
 
 def feed_schema_drift(spark: SparkSession, base: str) -> DataFrame:

@@ -113,6 +113,11 @@ _EDGE_WS = "' \t\r\n'"
 FEED_TRIM = f"trim(line, {_EDGE_WS})"
 
 
+def _only_texts(path: str) -> str:
+    """SQL that tests whether all values at a JSON path are strings or null."""
+    return f"len(list_filter(json_type(j, '{path}'), lambda x: x NOT IN ('VARCHAR', 'NULL'))) = 0"
+
+
 def _json_field(name: str, kind: str) -> str:
     path = f"'$.{name}'"
     t = f"json_type(j, {path})"
@@ -128,10 +133,11 @@ def _json_field(name: str, kind: str) -> str:
     if kind == "int_array":
         return f"CASE WHEN {t} = 'ARRAY' THEN TRY_CAST(j->'$.{name}' AS INTEGER[]) END AS {name}"
     if kind == "string_array":
-        return f"CASE WHEN {t} = 'ARRAY' THEN TRY_CAST(j->'$.{name}' AS VARCHAR[]) END AS {name}"
+        return (f"CASE WHEN {t} = 'ARRAY' AND {_only_texts(f'$.{name}[*]')} "
+                f"THEN TRY_CAST(j->'$.{name}' AS VARCHAR[]) END AS {name}")
     if kind == "string_map":
-        return (f"CASE WHEN {t} = 'OBJECT' THEN TRY_CAST(j->'$.{name}' AS MAP(VARCHAR, VARCHAR)) "
-                f"END AS {name}")
+        return (f"CASE WHEN {t} = 'OBJECT' AND {_only_texts(f'$.{name}.*')} "
+                f"THEN TRY_CAST(j->'$.{name}' AS MAP(VARCHAR, VARCHAR)) END AS {name}")
     raise ValueError(kind)
 
 

@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bookpulse.sources import releases
+
 _NUMERIC_ORDER = [T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType]
 
 
@@ -78,14 +80,17 @@ def union_widened(dfs: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
-def append_batches(dfs: Sequence[DataFrame], path: str) -> DataFrame:
-    """Append drifting batches to one Parquet table by column name, duplicates kept.
+def append_rows(rows: DataFrame, table: str) -> None:
+    """Append rows to a table that keeps each append's own column types."""
+    spark = rows.sparkSession
+    folder = releases.new_folder(table)
+    rows.write.option("compression", "snappy").parquet(folder)
+    releases.release(spark, table, folder, "append")
+
 
-    Returns the appended rows.  The table's existing files are not
-    rewritten, so every append must bring the table's own widest types;
-    a table whose types would widen is rebuilt by reading it with the new
-    batches into ``union_widened``.
-    """
-    rows = union_widened(dfs)
-    rows.write.mode("append").option("compression", "snappy").parquet(path)
-    return rows
+def read_appended(spark: SparkSession, table: str) -> DataFrame:
+    """All appended rows, by column name at the widest types; appends of equal types share a scan."""
+    alike: dict[str, list[str]] = {}
+    for entry in releases.history(spark, table):
+        alike.setdefault(spark.read.parquet(entry["folder"]).schema.json(), []).append(entry["folder"])
+    return union_widened([spark.read.parquet(*folders) for folders in alike.values()])

@@ -177,12 +177,67 @@ def test_union_widened_unites_drifting_batches(spark):
     assert sorted(r["a"] for r in mixed.collect()) == ["3", "z"]
 
 
-def test_scan_feed_files_reads_gzip(spark, tmp_path):
+def write_gzip(path, lines):
     import gzip
-    path = tmp_path / "incoming"
-    path.mkdir()
-    with gzip.open(path / "a.jsonl.gz", "wt", encoding="utf-8") as f:
-        f.write("\n".join(LINES) + "\n")
-    records, rejected = jsonl.scan_feed_files(spark, str(path))
-    assert {r["asin"] for r in records.collect()} == {"A", "B", "G", "H"}
-    assert rejected.count() == 5
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with gzip.open(path, "wt", encoding="utf-8", newline="") as f:
+        f.write("".join(line + "\n" for line in lines))
+
+
+def test_gzip_files_to_batches_keep_positions(spark, tmp_path):
+    """File names with odd characters, an empty file, and records that span batches."""
+    feed = tmp_path / "in coming"
+    names = ["b/one.jsonl.gz", "a/tw+o %20é.jsonl.gz", "B.jsonl.gz", "empty.jsonl.gz"]
+    for n, name in enumerate(names[:3]):
+        write_gzip(feed / name, [line for i in range(5) for line in (f'{{"asin": "{n}-{i}"}}', " ", "junk \r")])
+    write_gzip(feed / names[3], [])
+    results = []
+    for n, slots in enumerate((1, 3)):
+        spark.conf.set("spark.sql.files.openCostInBytes", "4194304" if slots == 1 else "1")
+        spark.conf.set("spark.sql.files.minPartitionNum", str(slots))
+        out = feed_plans.batch_feed_files(spark, str(feed), str(tmp_path / f"batches{n}"), str(tmp_path / f"bad{n}"), 4)
+        results.append(sorted((r["batch_id"], r["file_name"], r["line_no"], r["asin"]) for r in out.collect()))
+        bad = spark.read.parquet(str(tmp_path / f"bad{n}")).collect()
+        assert sorted((r["file_name"], r["line_no"], r["line"]) for r in bad) == sorted(
+            (name, 3 * i, "junk \r") for name in names[:3] for i in range(1, 6))
+    for key in ("spark.sql.files.openCostInBytes", "spark.sql.files.minPartitionNum"):
+        spark.conf.unset(key)
+    order = sorted((name, 3 * i + 1, f"{n}-{i}") for n, name in enumerate(names[:3]) for i in range(5))
+    expected = [(1 + k // 4, *row) for k, row in enumerate(order)]
+    assert results == [sorted(expected)] * 2
+
+
+def test_lists_and_maps_of_text_follow_their_types(spark):
+    lines = [
+        (1, '{"image": [1, 2], "style": {"a": 1}}'), (2, '{"image": ["x", null], "style": {"a": "b", "c": null}}'),
+        (3, '{"image": ["x", 1], "style": {"a": "b", "c": {}}}'), (4, '{"image": [], "style": {}}'),
+        (5, '{"image": "x", "style": ["a"]}'), (6, '{"image": null}'),
+    ]
+    got = jsonl.jsonl_scan(spark.createDataFrame(lines, "line_id long, line string"))
+    assert {r["line_id"]: (r["image"], r["style"]) for r in got.collect()} == {
+        1: (None, None), 2: (["x", None], {"a": "b", "c": None}), 3: (None, None), 4: ([], {}), 5: (None, None),
+        6: (None, None)}
+
+
+def test_scan_parses_each_line_once(spark):
+    plan = jsonl.jsonl_scan(spark.createDataFrame([(1, "{}")], "line_id long, line string"))
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert text.count("from_json") == 2 and text.count("asin:variant") <= 1
+
+
+def test_keys_that_differ_only_in_case(spark, tmp_path):
+    lines = [(1, T0, '{"a": 1, "A": "x", "s": {"k": 1, "K": 2}}'), (2, T0, '{"a": 2.5}')]
+    df = spark.createDataFrame(lines, "line_id long, received_at timestamp, line string")
+    for times in (1, 2):
+        out = feed_plans.append_feed_lines(df, str(tmp_path / "table"))
+        assert out.columns == ["batch_id", "A", "a", "s"]
+        assert sorted((r[1] or "", r[2]) for r in out.collect()) == sorted([("", 2.5), ("x", 1.0)] * times)
+
+
+def test_appends_of_other_types_widen_the_table(spark, tmp_path):
+    table = str(tmp_path / "table")
+    for line in ('{"a": 1}', '{"a": "z", "b": true}', '{"a": 3}'):
+        out = feed_plans.append_feed_lines(
+            spark.createDataFrame([(1, T0, line)], "line_id long, received_at timestamp, line string"), table)
+    assert sorted((r["a"], r["b"]) for r in out.collect() if r["b"] is None) == [("1", None), ("3", None)]
+    assert out.count() == 3
