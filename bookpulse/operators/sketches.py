@@ -1,9 +1,8 @@
 """Approximate distinct counts and quantiles, and heavy-hitter products.
 
-Distinct reviewers per calendar month use HyperLogLog++
-(``approx_count_distinct``): the number of months is bounded by the
-calendar, so each map task holds at most one register array per month,
-and register-wise maximum merges them independently of partitioning.
+Distinct reviewers per calendar month use theta sketches: the number of
+months is bounded by the calendar, so each map task holds at most one sketch
+per month.  Stored per market and month, they answer any choice of both.
 
 Distinct reviewers per product are counted exactly instead.  Spark's
 HyperLogLog++ has no sparse form, so a 1% error costs a dense register
@@ -74,3 +73,34 @@ def heavy_hitter_products(silver: DataFrame, share: float = 0.01) -> DataFrame:
         .filter(F.col("count_est") >= F.lit(share) * F.col("n"))
         .select("asin", "count_est")
     )
+
+
+#: Sketches of this size estimate within 0.6% (one standard deviation).
+REACH_SKETCH_BITS = 15
+ALL_MARKETS = "all"
+
+
+def reviewer_sketches(dated: DataFrame) -> DataFrame:
+    """Per market and month, a mergeable sketch of who reviewed; takes Silver rows with a review period."""
+    return dated.groupBy("marketplace", "review_year", "review_month").agg(
+        F.theta_sketch_agg("customer_id", REACH_SKETCH_BITS).alias("reviewers"))
+
+
+def reviewer_reach(questions: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Estimated number of different reviewers for each market and range of months asked about.
+
+    ``questions`` has ``marketplace`` (``all`` for every market), ``from_month``
+    and ``to_month`` (yyyy-MM, both included); ``sketches`` comes from
+    ``reviewer_sketches``.  Reviewers of several months or markets count once.
+    """
+    asked = questions.select("marketplace", "from_month", "to_month").distinct()
+    months = asked.withColumn("month", F.explode(F.sequence(
+        F.to_date("from_month", "yyyy-MM"), F.to_date("to_month", "yyyy-MM"), F.expr("INTERVAL 1 MONTH"))))
+    stored = sketches.select(
+        F.col("marketplace").alias("market"), F.make_date("review_year", "review_month", F.lit(1)).alias("month"),
+        "reviewers")
+    found = months.join(stored, "month").filter(
+        (F.col("marketplace") == ALL_MARKETS) | (F.col("marketplace") == F.col("market")))
+    estimates = found.groupBy("marketplace", "from_month", "to_month").agg(
+        F.theta_sketch_estimate(F.theta_union_agg("reviewers", REACH_SKETCH_BITS)).alias("reviewers_est"))
+    return asked.join(estimates, ["marketplace", "from_month", "to_month"], "left").fillna(0, ["reviewers_est"])

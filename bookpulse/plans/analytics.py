@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bookpulse import tables
-from bookpulse.operators import analytics
-from bookpulse.plans import layers
+from bookpulse.operators import analytics, timelines
+from bookpulse.plans import feed, layers
 
 
 def rating_distribution_by_product(spark: SparkSession, base: str) -> DataFrame:
@@ -73,3 +73,23 @@ def product_rating_bayesian_average(spark: SparkSession, base: str,
                                     prior_weight: float = 10.0) -> DataFrame:
     """Per rated product: its ratings pulled toward the overall mean by a prior weight."""
     return analytics.product_rating_bayesian_average(layers.keyed_silver(spark, base), prior_weight)
+
+
+def rating_cube(spark: SparkSession, base: str) -> DataFrame:
+    """Ratings by market, year and verified purchase, with all subtotals."""
+    return analytics.rating_cube(layers.silver(spark, base))
+
+
+def rejection_surges(spark: SparkSession, base: str, least: int = 10, times: int = 5) -> DataFrame:
+    """Weeks in which a product drew far more rejections than usual, over both raw loads."""
+    return timelines.rejection_surges(layers.both_loads(spark, base), least, times)
+
+
+def rating_shown_before_review(spark: SparkSession, base: str) -> DataFrame:
+    """Per feed review, the product's rating count and mean just before it."""
+    return timelines.rating_shown_before(feed.latest_feed_reviews(spark, base), layers.silver(spark, base))
+
+
+def product_review_bursts(spark: SparkSession, base: str, min_reviewers: int = 3) -> DataFrame:
+    """Runs of a product's feed reviews in quick succession by several reviewers."""
+    return timelines.review_bursts(feed.latest_feed_reviews(spark, base), min_reviewers)

@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB) for the analytics and sketch jobs."""
 
-from bookpulse.plans.sql_fragments import LAYERS, MARTS, round2
+from bookpulse.plans.feed_sql import LATEST_REVIEW_VERSIONS
+from bookpulse.plans.sql_fragments import LAYERS, MARTS, round2, silver_of
 
 RATING_DISTRIBUTION_BY_PRODUCT = f"""
 WITH {LAYERS}
@@ -157,3 +158,109 @@ DISTINCT_REVIEWERS_PER_PRODUCT = f"""
 WITH {LAYERS}
 SELECT asin, COUNT(DISTINCT customer_id) AS reviewers_est FROM keyed GROUP BY asin
 """
+
+RATING_CUBE = f"""
+WITH {LAYERS},
+rows AS (SELECT *, year(review_date)::INTEGER AS review_year FROM silver)
+SELECT GROUPING(marketplace) = 0 AS by_marketplace, GROUPING(review_year) = 0 AS by_year,
+       GROUPING(verified_purchase) = 0 AS by_verified, marketplace, review_year, verified_purchase,
+       COUNT(star_rating) AS total_reviews, {round2('AVG(star_rating)')} AS avg_rating,
+       {round2('COUNT(*) FILTER (WHERE star_rating <= 2) / NULLIF(COUNT(star_rating), 0) * 100.0')}
+         AS rejection_rate_pct,
+       COUNT(DISTINCT customer_id) AS reviewers
+FROM rows GROUP BY CUBE (marketplace, review_year, verified_purchase)
+"""
+
+REJECTION_SURGES = f"""
+WITH rejected AS (
+  SELECT * FROM ({silver_of('raw_reviews')} UNION ALL {silver_of('latest_reviews')})
+  WHERE star_rating <= 2 AND product_id IS NOT NULL AND review_date IS NOT NULL
+),
+weeks AS (
+  SELECT product_id, date_trunc('week', review_date)::DATE AS week_start,
+         COUNT(DISTINCT review_id) AS rejections, COUNT(DISTINCT customer_id) AS reviewers
+  FROM rejected GROUP BY ALL
+),
+compared AS (
+  SELECT w.*, COALESCE((SELECT SUM(b.rejections) FROM weeks b
+                        WHERE b.product_id = w.product_id AND b.week_start < w.week_start
+                          AND b.week_start >= w.week_start - 364), 0) AS before
+  FROM weeks w
+)
+SELECT product_id, week_start, rejections, reviewers, before / 52 AS usual_per_week
+FROM compared WHERE rejections >= 10 AND rejections * 52 >= 5 * before
+"""
+
+_LATEST = f"SELECT * FROM ({LATEST_REVIEW_VERSIONS})"
+
+RATING_SHOWN_BEFORE = f"""
+WITH latest AS ({_LATEST}), dump AS ({silver_of('raw_reviews')}),
+ratings AS (
+  SELECT asin, unixReviewTime AS t, NULL::DATE AS d, star_rating AS r FROM latest WHERE star_rating IS NOT NULL
+  UNION ALL
+  SELECT product_id, NULL, review_date, star_rating FROM dump
+  WHERE star_rating IS NOT NULL AND review_date IS NOT NULL
+)
+SELECT f.asin, f.reviewerID, f.unixReviewTime, any_value(f.star_rating) AS star_rating,
+       COUNT(b.r) AS earlier_ratings, {round2('AVG(b.r)')} AS avg_before
+FROM latest f LEFT JOIN ratings b ON b.asin = f.asin
+  AND (b.t < f.unixReviewTime OR b.d < (to_timestamp(f.unixReviewTime) AT TIME ZONE 'UTC')::DATE)
+WHERE f.star_rating IS NOT NULL
+GROUP BY f.asin, f.reviewerID, f.unixReviewTime
+"""
+
+REVIEW_BURSTS = f"""
+WITH latest AS ({_LATEST}),
+marked AS (
+  SELECT *, COALESCE(unixReviewTime - LAG(unixReviewTime) OVER w > 3600, true)::INTEGER AS opens
+  FROM latest WINDOW w AS (PARTITION BY asin ORDER BY unixReviewTime, reviewerID)
+),
+runs AS (
+  SELECT *, SUM(opens) OVER (PARTITION BY asin ORDER BY unixReviewTime, reviewerID ROWS UNBOUNDED PRECEDING) AS run
+  FROM marked
+)
+SELECT asin, timezone('UTC', to_timestamp(MIN(unixReviewTime))) AS started_at,
+       timezone('UTC', to_timestamp(MAX(unixReviewTime))) AS ended_at,
+       COUNT(*) AS reviews, COUNT(DISTINCT reviewerID) AS reviewers, {round2('AVG(star_rating)')} AS avg_rating
+FROM runs GROUP BY asin, run HAVING COUNT(DISTINCT reviewerID) >= 3
+"""
+
+REJECTION_REASON_WORDS = f"""
+WITH {LAYERS},
+rows AS (
+  SELECT row_number() OVER () AS id, product_id, star_rating <= 2 AS rejection,
+         list_distinct(list_transform(list_concat(
+           regexp_extract_all(COALESCE(review_headline, ''), '[\\p{{L}}\\p{{N}}]+'),
+           regexp_extract_all(COALESCE(review_body, ''), '[\\p{{L}}\\p{{N}}]+')), lambda x: lower(x))) AS words
+  FROM silver WHERE star_rating IS NOT NULL AND product_id IS NOT NULL
+),
+products AS (
+  SELECT product_id, COUNT(*) FILTER (WHERE rejection) AS bad, COUNT(*) FILTER (WHERE NOT rejection) AS good
+  FROM rows GROUP BY product_id HAVING COUNT(*) >= 15
+),
+words AS (
+  SELECT product_id, word, COUNT(*) FILTER (WHERE rejection) AS b, COUNT(*) FILTER (WHERE NOT rejection) AS g
+  FROM (SELECT product_id, rejection, unnest(words) AS word FROM rows) GROUP BY ALL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY b * good - g * bad DESC, word) AS rank
+  FROM words JOIN products USING (product_id) WHERE bad > 0 AND good > 0 AND b * good > g * bad
+)
+SELECT product_id, rank::INTEGER AS rank, word, b AS rejections_with_word, b / bad - g / good AS lift
+FROM ranked WHERE rank <= 10
+"""
+
+REVIEWER_REACH = f"""
+WITH {LAYERS},
+questions AS (
+  SELECT m AS marketplace, p.a || '-01' AS from_month, p.b || '-12' AS to_month
+  FROM (SELECT code AS m FROM marketplaces UNION ALL SELECT 'all'),
+       (SELECT unnest(list_concat(list_transform(range(2000, 2024), lambda y: {{'a': y, 'b': y}}),
+                                  [{{'a': 2000, 'b': 2023}}])) AS p)
+)
+SELECT q.marketplace, from_month, to_month, COUNT(DISTINCT customer_id) AS reviewers_est
+FROM questions q LEFT JOIN dated d
+  ON (q.marketplace = 'all' OR q.marketplace = d.marketplace)
+     AND strftime(review_date, '%Y-%m') BETWEEN from_month AND to_month
+GROUP BY ALL
+"""

@@ -227,6 +227,11 @@ def feed_upsert_latest_review(spark: SparkSession, base: str) -> DataFrame:
                                  run_dir(spark, "feed-key-quarantine"), "feed")
 
 
+def latest_feed_reviews(spark: SparkSession, base: str) -> DataFrame:
+    """The latest version of each feed review, computed without storing it."""
+    return feed_ops.merge_latest(None, feed_records(spark, base, keep=("line_id", "received_at")))
+
+
 def stream_feed_dedup_batch(spark: SparkSession, base: str) -> DataFrame:
     """First arrival and copies of each distinct accepted line (batch form)."""
     accepted = jsonl.accepted_text(tables.feed_lines(spark, base), keep=("line_id", "received_at"))

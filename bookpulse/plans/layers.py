@@ -31,6 +31,11 @@ def silver(spark: SparkSession, base: str, load: str = "raw_reviews") -> DataFra
     return clean.silver_reviews(clean.as_landed(raw.filter(has_id)))
 
 
+def both_loads(spark: SparkSession, base: str) -> DataFrame:
+    """Silver rows of the raw dump and of the load that followed it."""
+    return silver(spark, base).unionByName(silver(spark, base, "latest_reviews"))
+
+
 def keyed_silver(spark: SparkSession, base: str) -> DataFrame:
     """Silver rows with the mart key names ``asin`` and ``reviewerID``."""
     return clean.conform_keys(silver(spark, base))

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookpulse.operators import graph, learn, sketches, text
+from bookpulse import tables
+from bookpulse.operators import graph, learn, recommend, sketches, text
 from bookpulse.plans import layers
 from bookpulse.session import run_dir
+from bookpulse.sources import parquet
 
 
 def approx_distinct_reviewers_per_product(spark: SparkSession, base: str) -> DataFrame:
@@ -70,3 +72,38 @@ def helpful_votes_predictor(spark: SparkSession, base: str) -> DataFrame:
     model = learn.fit_helpful_votes(train)
     model.write().overwrite().save(run_dir(spark, "helpful-votes-model"))
     return learn.score_helpful_votes(model, test)
+
+
+def rejection_reason_words(spark: SparkSession, base: str, min_ratings: int = 15, n: int = 10) -> DataFrame:
+    """Per product, the words that set its rejections apart from its other reviews."""
+    return text.rejection_words(layers.silver(spark, base), min_ratings, n)
+
+
+def book_recommendations(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
+    """Ten books for every reviewer of the latest load, learned without each one's last book.
+
+    The last book of reviewers with five or more is held out, to measure the
+    recommendations with.  The model is saved at ``model_path``.
+    """
+    reviews = layers.silver(spark, base, "latest_reviews").select(
+        "customer_id", "product_id", "star_rating", "review_date").dropna(
+        subset=["customer_id", "product_id", "review_date"])
+    training = reviews.join(recommend.last_products(reviews), ["customer_id", "product_id"], "left_anti")
+    return recommend.recommend(training, model_path or run_dir(spark, "recommender"))
+
+
+def store_reviewer_sketches(spark: SparkSession, base: str, summary: str) -> None:
+    """Write the small table that ``reviewer_reach`` answers from, one sketch per market and month."""
+    parquet.parquet_overwrite(sketches.reviewer_sketches(layers.dated_silver(spark, base)), summary)
+
+
+def reviewer_reach_for_choices(spark: SparkSession, base: str) -> DataFrame:
+    """Different reviewers of every market, and of all, in each year from 2000 to 2023 and in all of them."""
+    summary = run_dir(spark, "reviewer-sketches")
+    store_reviewer_sketches(spark, base, summary)
+    markets = tables.marketplaces(spark, base).select(F.col("code").alias("marketplace")).unionByName(
+        spark.createDataFrame([(sketches.ALL_MARKETS,)], "marketplace string"))
+    periods = [(f"{first}-01", f"{last}-12") for first, last in [*((y, y) for y in range(2000, 2024)), (2000, 2023)]]
+    questions = markets.withColumn("period", F.explode(F.array(*[
+        F.struct(F.lit(a).alias("from_month"), F.lit(b).alias("to_month")) for a, b in periods])))
+    return sketches.reviewer_reach(questions.select("marketplace", "period.*"), parquet.parquet_scan(spark, summary))

@@ -73,6 +73,11 @@ CASES = {
                                analytics_sql.NEW_PRODUCTS_PER_MONTH),
     "product_rating_bayesian_average": (analytics.product_rating_bayesian_average,
                                         analytics_sql.PRODUCT_RATING_BAYESIAN_AVERAGE),
+    "rating_cube": (analytics.rating_cube, analytics_sql.RATING_CUBE),
+    "rejection_surges": (analytics.rejection_surges, analytics_sql.REJECTION_SURGES),
+    "rating_shown_before_review": (analytics.rating_shown_before_review, analytics_sql.RATING_SHOWN_BEFORE),
+    "product_review_bursts": (analytics.product_review_bursts, analytics_sql.REVIEW_BURSTS),
+    "rejection_reason_words": (mining.rejection_reason_words, analytics_sql.REJECTION_REASON_WORDS),
     "approx_heavy_hitter_products": (mining.approx_heavy_hitter_products,
                                      analytics_sql.APPROX_HEAVY_HITTER_PRODUCTS),
     "approx_distinct_reviewers_per_product": (mining.approx_distinct_reviewers_per_product,

@@ -17,6 +17,8 @@ ODD_CASES = [
     "feed_schema_drift", "feed_arrival_lag", "feed_to_gold", "feed_upsert_latest_review",
     "unified_review_silver", "batch_split", "product_source_rating_gap",
     "gold_publish_checked", "corrected_load_to_gold",
+    "rating_cube", "rejection_surges", "rating_shown_before_review", "product_review_bursts",
+    "rejection_reason_words",
 ]
 
 
