@@ -16,8 +16,10 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +27,15 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
+from tokenizers import Tokenizer
 
 from bookpulse.session import run_dir
 
 CAPACITY = 1024
 END_ID = 2
-VOCABULARY = "byte_bpe_50k.tiktoken"
+VOCABULARY, FULL_VOCABULARY = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
+#: The fast encoder fails on much longer runs of white space.
+LONGEST_BLANK = 100_000
 #: How the vocabulary splits text before merging bytes.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -42,6 +47,27 @@ def load_encoding(rank_lines: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+class Encoder:
+    """Token ids of whole texts, from the fast encoder or, for very long blanks, the full one."""
+
+    def __init__(self, rank_lines: bytes, vocabulary: str):
+        self.fast, self.vocabulary = load_encoding(rank_lines), vocabulary
+
+    @cached_property
+    def full(self) -> Tokenizer:
+        """The same vocabulary in the other library, which reads special tokens in a text as text, too."""
+        tokenizer = Tokenizer.from_str(self.vocabulary)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
+    def ids(self, text: str) -> list[int]:
+        """The ids of a text."""
+        if len(text) > LONGEST_BLANK and any(
+                m.end() - m.start() > LONGEST_BLANK for m in re.finditer(r"\s+", text)):
+            return self.full.encode(text, add_special_tokens=False).ids
+        return self.fast.encode_ordinary(text)
+
+
 def piece_bounds(n: int, capacity: int = CAPACITY) -> list[tuple[int, int]]:
     """(start, length) of the pieces of ``n`` tokens: full ones, after a shorter first."""
     first = n % capacity or capacity
@@ -124,14 +150,16 @@ def token_pieces(documents: DataFrame, vocabulary_folder: str, capacity: int = C
     (of the ids as little-endian 32-bit numbers).
     """
     with open(os.path.join(vocabulary_folder, VOCABULARY), "rb") as f:
-        rank_lines = f.read()               # half a megabyte, sent along with the function
+        rank_lines = f.read()               # a few megabytes with the next, sent along with the function
+    with open(os.path.join(vocabulary_folder, FULL_VOCABULARY), encoding="utf-8") as f:
+        vocabulary = f.read()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(rank_lines)
+        encoder = Encoder(rank_lines, vocabulary)
         for batch in batches:
             rows = []
             for row, text in enumerate(batch["text"]):
-                ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), END_ID], "<u4")
+                ids = np.array([*encoder.ids(text.as_py() or ""), END_ID], "<u4")
                 rows += [(row, piece, start, n, zlib.crc32(ids[start:start + n].tobytes()))
                          for piece, (start, n) in enumerate(piece_bounds(len(ids), capacity))]
             table = np.array(rows, np.int64).reshape(-1, 5)

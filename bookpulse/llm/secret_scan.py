@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -153,15 +154,24 @@ class NoveltyScanner:
             return []
         if len(lowered) != len(text):      # a few letters change length in lower case
             lowered = re.sub("[A-Z]+", lambda m: m[0].lower(), text)
+        taken = merged(known)
         found, at = [], 0
+        following = CANDIDATE.search(text)
         for word in CONTEXT.finditer(lowered):
             last = None        # end of the latest secret; its next line may follow
-            for m in CANDIDATE.finditer(text, max(at, word.end())):
+            while True:
+                start = max(at, word.end())
+                # A candidate further on is also the first one after this word.
+                if following and following.start() < start:
+                    following = CANDIDATE.search(text, start)
+                m = following
+                if m is None:
+                    return found
                 if m.start() > word.end() + REACH and not (
                         last and m.start() <= last + REACH and text[last:m.start()].isspace()):
                     break
                 at = m.end()
-                if any(s < m.end() and m.start() < e for _, s, e in known):
+                if touches(m.span(), taken):
                     continue
                 if self.is_novel(text[max(0, m.start() - AROUND):m.start()], m[0]):
                     found.append((NOVEL, *m.span()))
@@ -169,6 +179,23 @@ class NoveltyScanner:
         return found
 
 
+def merged(spans: list[tuple[str, int, int]]) -> list[tuple[int, int]]:
+    """The stretches of text that spans cover, in order and apart from each other."""
+    out: list[tuple[int, int]] = []
+    for _, start, end in sorted(spans, key=lambda s: s[1]):
+        if out and start <= out[-1][1]:
+            out[-1] = (out[-1][0], max(out[-1][1], end))
+        else:
+            out.append((start, end))
+    return out
+
+
+def touches(span: tuple[int, int], stretches: list[tuple[int, int]]) -> bool:
+    """Whether a span shares a character with one of the ordered stretches."""
+    i = bisect_right(stretches, span[0], key=lambda s: s[1])
+    return i < len(stretches) and stretches[i][0] < span[1]
+
+
 def ordinary_text(documents: DataFrame, rows: int = SAMPLE_DOCUMENTS) -> bytes:
     """Dictionary of code and of short pieces from at most ``rows`` documents.
 
