@@ -235,10 +235,17 @@ def _written(df: DataFrame, name: str) -> DataFrame:
 
 
 def _grouped(index: DataFrame, links: DataFrame) -> DataFrame:
-    """The index with the group that each set belongs to by the links so far."""
+    """The index with the group that each set belongs to by the links so far.
+
+    Shingles that occur in one group only are left out: they can't join two
+    groups, now or after further links.
+    """
     groups = connected_components(links).withColumnRenamed("node", "set_id")
-    return _written(index.select(_POSTING).join(groups, "set_id", "left").select(
-        *_POSTING, F.coalesce("component", "set_id").alias("group")), "grouped")
+    labelled = _written(index.select(_POSTING).join(groups, "set_id", "left").select(
+        *_POSTING, F.coalesce("component", "set_id").alias("group")), "labelled")
+    several = labelled.groupBy("token").agg(F.min("group").alias("least"), F.max("group").alias("most")).filter(
+        "least < most").select("token")
+    return _written(labelled.join(several, "token", "left_semi"), "grouped")
 
 
 def _opened(grouped: DataFrame, percent: int) -> DataFrame:
@@ -250,10 +257,8 @@ def _opened(grouped: DataFrame, percent: int) -> DataFrame:
     matrix = grouped.groupBy("token", "group").agg(
         F.min("n").alias("n"), F.max(F.col("n") - F.col("place")).alias("rest"),
         F.min(F.struct("place", "set_id", "n")).alias("typical"))
-    # Most shingles occur in one group only and need no further look.
-    several = matrix.groupBy("token").agg(F.count(F.lit(1)).alias("groups")).filter("groups > 1")
     return (
-        grouped.alias("q").join(matrix.join(several.select("token"), "token").alias("g"), "token")
+        grouped.alias("q").join(matrix.alias("g"), "token")
         .filter((F.col("q.group") > F.col("g.group")) & _may_link("q", "g", percent, rest_b="g.rest"))
         .select("token", "q.set_id", "q.n", "q.place", F.col("g.group").alias("group"), "g.typical")
     )
@@ -312,7 +317,7 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     next_pairs = _written(_promising(typical, prefixes, percent), "pairs")
     links = first_links.unionByName(_links(next_pairs, sets, named, percent))
 
-    grouped = _grouped(index, links)
+    grouped = _grouped(grouped, links)
     last_pairs = (
         _opened(grouped, percent).alias("q").join(grouped.alias("m"), ["token", "group"])
         .filter(_may_link("q", "m", percent))
