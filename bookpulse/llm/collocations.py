@@ -40,6 +40,8 @@ TOP = 2000
 CHUNK = 12 << 20
 #: Sampled windows for each border between ranges, and in all, as Spark's own range partitioning has it.
 SAMPLE_PER_RANGE, MAX_SAMPLE = 20, 1_000_000
+#: Of a sampled text every so many windows count; a word takes about so many bytes.
+SAMPLE_STEP, WORD_BYTES = 40, 6
 
 #: Lower-cases A-Z and turns whatever ends a piece into a line feed.
 NORMAL = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0B\x0C\x0D", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9)
@@ -134,10 +136,10 @@ def _window_key(lang: str, words: list[bytes], row: np.ndarray) -> tuple:
 
 
 def _sampled_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every fortieth window of the given texts."""
+    """Some windows of the given texts, at even distances in their sorted order."""
     for lang, text in _chunks(batches):
         words, codes, _ = windows_of(text)
-        keys = [_window_key(lang, words, row) for row in codes[::40]]
+        keys = [_window_key(lang, words, row) for row in codes[::SAMPLE_STEP]]
         yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(keys), pa.string()),
                                           "words": pa.array([list(k[1:]) for k in keys], pa.list_(pa.binary()))})
 
@@ -149,7 +151,8 @@ def range_borders(docs: DataFrame, ranges: int) -> list[tuple]:
     work is spread.
     """
     wanted = min(SAMPLE_PER_RANGE * ranges, MAX_SAMPLE)
-    share = min(1.0, 2 * wanted / max(docs.count(), 1))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    share = min(1.0, 2 * wanted * SAMPLE_STEP * WORD_BYTES / max(size, 1))
     found = docs.sample(share, seed=1).mapInArrow(_sampled_windows, "lang string, words array<binary>")
     found = found.orderBy(F.xxhash64("lang", "words")).limit(wanted)
     keys = sorted((r["lang"], *map(bytes, r["words"])) for r in found.collect())
@@ -246,7 +249,7 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     ranges = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     blocks = texts.mapInArrow(_blocks(range_borders(texts, ranges)), BLOCK)
-    together = blocks.repartition(ranges, "range").sortWithinPartitions("range", "lang")
+    together = blocks.repartitionById(ranges, F.col("range")).sortWithinPartitions("range", "lang")
     counted = together.mapInArrow(_count_ranges(min_count), "lang string, phrase string, f long")
     return counted.groupBy("lang", "phrase").agg(F.sum("f").alias("f")).filter(
         (F.col("f") >= min_count) | (F.col("phrase") == ""))
