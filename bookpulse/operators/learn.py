@@ -3,8 +3,7 @@ topic clusters.
 
 All three are Spark ML pipelines, so featurization and training run as
 distributed jobs: words are hashed into a fixed-width vector (no
-vocabulary to collect) or counted into a vocabulary of bounded size, and
-the estimators aggregate gradients or sufficient statistics across
+vocabulary to collect), and the estimators aggregate gradients or sufficient statistics across
 partitions.  Held-out rows are chosen by a rule on the review id, so the
 split is the same whatever the partitioning.
 """
@@ -14,13 +13,14 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import (CountVectorizer, HashingTF, RegexTokenizer, StopWordsRemover,
-                                VectorAssembler)
+from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, StopWordsRemover, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bookpulse.session import checkpoint_base
+
 HELD_OUT_RULE = r"[0-6]\z"
 
 
@@ -111,44 +111,55 @@ def score_helpful_votes(model: PipelineModel, rows: DataFrame) -> DataFrame:
                          F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_votes"))
 
 
-def topic_clusters(silver: DataFrame, topics: int = 8, vocab: int = 5000, top_words: int = 8,
-                   max_iter: int = 20, seed: int = 7) -> tuple[DataFrame, DataFrame]:
-    """LDA topics over headline and body words.
+def topic_clusters(silver: DataFrame, topics: int = 8, top_words: int = 8, max_iter: int = 20,
+                   num_features: int = 1 << 16, seed: int = 7) -> tuple[DataFrame, DataFrame]:
+    """LDA topics over all headline and body words.
 
     Returns (per review: ``review_id``, ``topic``, ``topic_weight``) and
-    (per topic: ``topic``, ``words``).  The vocabulary holds at most
-    ``vocab`` words seen in at least five reviews, so the word list that
-    names topics has a fixed bound.
+    (per topic: ``topic``, ``words``).  Words of any length and frequency
+    count, hashed into ``num_features`` columns and weighed by rarity.  Stop words count only in
+    reviews that have no others.  A review without words has a NULL topic
+    and weight.  A topic's leading words are those that most exceed the
+    number of its reviews expected to hold them by their share of all reviews.
     """
-    docs = (
-        silver.filter(F.col("review_id").isNotNull()
-                      & (F.col("review_body").isNotNull() | F.col("review_headline").isNotNull()))
-        .select("review_id", review_text(F.col("review_headline"), F.col("review_body")).alias("text"))
-    )
-    pipeline = Pipeline(stages=[
-        RegexTokenizer(inputCol="text", outputCol="_tokens", pattern=r"[^\p{L}]+",
-                       toLowercase=True, minTokenLength=3),
-        StopWordsRemover(inputCol="_tokens", outputCol="_words"),
-        CountVectorizer(inputCol="_words", outputCol="features", vocabSize=vocab, minDF=5),
-        LDA(k=topics, maxIter=max_iter, seed=seed, optimizer="online",
-            topicDistributionCol="_dist"),
-    ])
-    model = pipeline.fit(docs)
-    words = model.stages[2].vocabulary
-    lda = model.stages[3]
-    described = lda.describeTopics(top_words)
-    vocab_df = docs.sparkSession.createDataFrame(
-        list(enumerate(words)), "term_index int, word string")
-    topic_words = (
-        described.select("topic", F.posexplode("termIndices").alias("rank", "term_index"))
-        .join(F.broadcast(vocab_df), "term_index")
-        .groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("rank", "word"))).alias("w"))
-        .select("topic", F.transform("w", lambda x: x["word"]).alias("words"))
+    checkpoint_base(silver.sparkSession)
+    docs = silver.filter(F.col("review_id").isNotNull()).select(
+        "review_id", review_text(F.col("review_headline"), F.col("review_body")).alias("text"))
+    tokens = RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True)
+    telling = StopWordsRemover(inputCol="tokens", outputCol="telling")
+    words = telling.transform(tokens.transform(docs)).select(
+        "review_id", F.when(F.size("telling") > 0, F.col("telling")).otherwise(F.col("tokens")).alias("words"))
+    counted = HashingTF(inputCol="words", outputCol="counts", numFeatures=num_features).transform(
+        words).checkpoint(eager=True)
+    worded = counted.filter(F.size("words") > 0)
+    worded = IDF(inputCol="counts", outputCol="features").fit(worded).transform(worded)
+    # A light prior and early large steps, since the few mini-batches must outweigh the random start.
+    model = LDA(k=topics, maxIter=max_iter, seed=seed, optimizer="online", learningOffset=10.0,
+                topicConcentration=0.01, topicDistributionCol="shares").fit(worded)
+    shares = vector_to_array("shares")
+    placed = model.transform(worded).select(
+        "review_id", "words", (F.array_position(shares, F.array_max(shares)) - 1).cast("int").alias("topic"),
+        F.array_max(shares).alias("topic_weight")).checkpoint(eager=True)
+    without = counted.filter(F.size("words") == 0).select(
+        "review_id", F.lit(None).cast("int").alias("topic"), F.lit(None).cast("double").alias("topic_weight"))
+    return placed.drop("words").unionByName(without), _leading_words(placed, top_words)
+
+
+def _leading_words(placed: DataFrame, n: int) -> DataFrame:
+    """The ``n`` words of each ``topic`` that most exceed their expected number of reviews."""
+    sizes = placed.groupBy("topic").agg(F.count(F.lit(1)).alias("reviews"))
+    total = sizes.agg(F.sum("reviews").alias("all_reviews"))
+    held = placed.select("topic", F.explode(F.array_distinct("words")).alias("word")).groupBy("word", "topic").agg(
+        F.count(F.lit(1)).alias("held"))
+    # One row per word, with its count in each of the few topics.
+    by_word = held.groupBy("word").agg(
+        F.sum("held").alias("anywhere"), F.collect_list(F.struct("topic", "held")).alias("topics"))
+    excess = (
+        by_word.select("word", "anywhere", F.inline("topics"))
+        .join(F.broadcast(sizes.crossJoin(total)), "topic")
+        .withColumn("excess", F.col("held") - F.col("anywhere") * F.col("reviews") / F.col("all_reviews"))
     )
-    dist = vector_to_array(F.col("_dist"))
-    assigned = model.transform(docs).select(
-        "review_id",
-        F.array_position(dist, F.array_max(dist)).cast("int").alias("topic_pos"),
-        F.array_max(dist).alias("topic_weight"),
-    ).select("review_id", (F.col("topic_pos") - 1).alias("topic"), "topic_weight")
-    return assigned, topic_words
+    order = Window.partitionBy("topic").orderBy(F.desc("excess"), "word")
+    return (excess.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= n)
+            .groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("rank", "word"))).alias("ranked"))
+            .select("topic", F.col("ranked.word").alias("words")))

@@ -48,9 +48,9 @@ def review_text_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def review_topic_clusters(spark: SparkSession, base: str) -> DataFrame:
-    """Each review's topic and weight, with the topic's leading words."""
+    """Each review's topic and weight, with the topic's leading words; NULL for reviews without words."""
     assigned, words = learn.topic_clusters(layers.silver(spark, base))
-    return assigned.join(F.broadcast(words), "topic").select(
+    return assigned.join(F.broadcast(words), "topic", "left").select(
         "review_id", "topic", "topic_weight", F.col("words").alias("topic_words"))
 
 

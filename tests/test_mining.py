@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bookpulse.operators import clean, graph, sketches, text
+from bookpulse.operators import clean, graph, learn, sketches, text
 from bookpulse.operators.ordering import global_ordinal
 from bookpulse.plans import layers, mining
 
@@ -80,6 +80,26 @@ def test_near_duplicates_match_brute_force(spark):
     assert components(got) == components(want)
 
 
+def test_close_copies_meet_among_loose_variants(spark):
+    # Reviews made up for the test: one template with fourteen words replaced in
+    # each variant, and three variants posted again with one word changed.
+    rnd = random.Random(5)
+    template = [f"t{i}" for i in range(150)]
+    variants = []
+    for v in range(250):
+        start = rnd.randrange(110)
+        variants.append(template[:start] + [f"v{v}-{i}" for i in range(14)] + template[start + 14:])
+    copies = {40: 250, 133: 251, 249: 252}
+    for original in copies:
+        variants.append([*variants[original][:-1], "changed"])
+    silver = spark.createDataFrame(
+        [(f"R{i:03d}", " ".join(words)) for i, words in enumerate(variants)], "review_id string, review_body string")
+    got = text.near_duplicate_pairs(silver).collect()
+    pairs = {(r["review_id"], r["other_review_id"]) for r in got}
+    assert {(f"R{a:03d}", f"R{b:03d}") for a, b in copies.items()} <= pairs
+    assert len(got) < 40 * len(variants)
+
+
 def test_global_ordinal_matches_sort(spark):
     df = spark.range(3000).select(F.col("id"), ((F.col("id") * 7919) % 1009).alias("k"))
     out = global_ordinal(df, [F.col("k"), F.col("id")], "pos", partitions=5)
@@ -128,9 +148,28 @@ def test_trust_scores_are_bounded(spark, sf001):
 
 def test_topics_cover_reviews(spark, sf001):
     out = mining.review_topic_clusters(spark, sf001)
-    assert out.filter(F.col("topic").isNull()).count() == 0
+    assert out.count() == layers.silver(spark, sf001).count()
     assert out.select("topic").distinct().count() > 1
-    assert out.filter(F.size("topic_words") == 0).count() == 0
+    assert out.filter("topic IS NOT NULL AND (topic_words IS NULL OR size(topic_words) = 0)").isEmpty()
+
+
+def test_topics_follow_rare_and_short_words(spark):
+    # Reviews made up for the test: two subjects without a common word, in short words
+    # and in another script, and reviews without any word.
+    subjects = ["\u6d77 \u8239 \u98a8 \u6ce2 \u5cf6", "ox ax fa mu pi"]
+    rnd = random.Random(2)
+    rows = [(f"R{i:03d}", None, " ".join(rnd.choices(subjects[i % 2].split(), k=30))) for i in range(120)]
+    rows += [("S1", None, None), ("S2", "", " !? "), ("S3", "The", None)]
+    silver = spark.createDataFrame(rows, "review_id string, review_headline string, review_body string")
+    assigned, words = learn.topic_clusters(silver, topics=2, max_iter=40)
+    topic = {r["review_id"]: r["topic"] for r in assigned.collect()}
+    assert len(topic) == len(rows)
+    assert topic["S1"] is None and topic["S2"] is None and topic["S3"] is not None
+    sides = [{topic[f"R{i:03d}"] for i in range(side, 120, 2)} for side in (0, 1)]
+    assert sorted(map(list, sides)) == [[0], [1]]
+    leading = {r["topic"]: set(r["words"][:5]) for r in words.collect()}
+    for side, subject in zip(sides, subjects, strict=True):
+        assert leading[side.pop()] == set(subject.split())
 
 
 @pytest.mark.parametrize("name", ["helpful_votes_predictor"])
