@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookpulse.llm.components import connected_components
@@ -181,7 +181,30 @@ def _own_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.filter(pa.array(batch["set_id"].to_numpy() == np.array(own, np.int64)))
 
 
-def _texts_of(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
+class _Scratch:
+    """Intermediate tables of one run, written so that a lost executor repeats little.
+
+    Each can be removed once its successors are written; only folders that
+    this run made are.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._paths: dict[str, str] = {}
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        self._paths[name] = run_dir(self._spark, name)
+        df.write.parquet(self._paths[name])
+        return self._spark.read.parquet(self._paths[name])
+
+    def remove(self, *names: str) -> None:
+        jvm = self._spark.sparkContext._jvm
+        for name in names:
+            path = jvm.org.apache.hadoop.fs.Path(self._paths.pop(name))
+            path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _texts_of(pairs: DataFrame, sets: DataFrame, documents: DataFrame, scratch: _Scratch) -> DataFrame:
     """``set_id`` and ``text`` of one document for each set in ``pairs``.
 
     A bitmap of FILTER_BITS bits, marked with the wanted ids, is sent to all
@@ -199,7 +222,7 @@ def _texts_of(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFr
         .filter(F.expr("shiftrightunsigned(bits, cast(bit % 64 as int)) & 1L = 1L"))
     )
     found = marked.select("doc_id", "text").join(wanted, "doc_id").select("set_id", "text")
-    return _written(found.mapInArrow(_own_text, "set_id long, text string"), "texts").dropDuplicates(["set_id"])
+    return scratch.write(found.mapInArrow(_own_text, "set_id long, text string"), "texts").dropDuplicates(["set_id"])
 
 
 def _promising(pairs: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
@@ -218,34 +241,33 @@ def _promising(pairs: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame
                         ).select("a", "b")
 
 
-def _links(pairs: DataFrame, sets: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+def _links(pairs: DataFrame, sets: DataFrame, documents: DataFrame, percent: int,
+           scratch: _Scratch, name: str) -> DataFrame:
     """The pairs of set ids ``a`` and ``b`` that are similar enough, written out."""
-    texts = _texts_of(pairs, sets, documents)
+    texts = _texts_of(pairs, sets, documents, scratch)
     for side in "ab":
         pairs = pairs.join(texts.select(F.col("set_id").alias(side), F.col("text").alias(f"text_{side}")),
                            side)
-    return _written(pairs.select("a", "b", "text_a", "text_b").mapInArrow(
-        _compare(percent), "a long, b long"), "links")
-
-
-def _written(df: DataFrame, name: str) -> DataFrame:
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    links = scratch.write(pairs.select("a", "b", "text_a", "text_b").mapInArrow(
+        _compare(percent), "a long, b long"), name)
+    scratch.remove("texts")
+    return links
 
 
-def _grouped(index: DataFrame, links: DataFrame) -> DataFrame:
+def _grouped(index: DataFrame, links: DataFrame, scratch: _Scratch, name: str) -> DataFrame:
     """The index with the group that each set belongs to by the links so far.
 
     Shingles that occur in one group only are left out: they can't join two
     groups, now or after further links.
     """
     groups = connected_components(links).withColumnRenamed("node", "set_id")
-    labelled = _written(index.select(_POSTING).join(groups, "set_id", "left").select(
+    labelled = scratch.write(index.select(_POSTING).join(groups, "set_id", "left").select(
         *_POSTING, F.coalesce("component", "set_id").alias("group")), "labelled")
     several = labelled.groupBy("token").agg(F.min("group").alias("least"), F.max("group").alias("most")).filter(
         "least < most").select("token")
-    return _written(labelled.join(several, "token", "left_semi"), "grouped")
+    grouped = scratch.write(labelled.join(several, "token", "left_semi"), name)
+    scratch.remove("labelled")
+    return grouped
 
 
 def _opened(grouped: DataFrame, percent: int) -> DataFrame:
@@ -278,7 +300,8 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     spark = documents.sparkSession
     source = documents.select(F.col("doc_id").cast("long"), "text")
-    described = _written(source.mapInArrow(
+    scratch = _Scratch(spark)
+    described = scratch.write(source.mapInArrow(
         _describe, "doc_id long, n long, set_id long, counter long, total long"), "sets")
     named = source.filter("doc_id IS NOT NULL")
 
@@ -290,7 +313,7 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # A frequent shingle spreads over SPREAD tasks, each with a typical set of its own.
     spread = F.when(F.col("frequent"), F.pmod("set_id", F.lit(SPREAD))).otherwise(0)
-    index = _written(
+    index = scratch.write(
         named.mapInArrow(_prefixes(ranks, percent),
                          "token long, set_id long, n int, place int, frequent boolean")
         .repartition(parts, "token", spread).sortWithinPartitions("token", "place", "set_id")
@@ -306,28 +329,32 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
         .filter((F.col("x.set_id") != F.col("y.set_id")) & _may_link("x", "y", percent))
         .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
     )
-    prefixes = _written(index.groupBy("set_id").agg(
+    prefixes = scratch.write(index.groupBy("set_id").agg(
         F.first("n").alias("n"), F.collect_set("token").alias("tokens")), "prefixes")
-    first_pairs = _written(_promising(first_pairs, prefixes, percent), "pairs")
-    first_links = _links(first_pairs, sets, named, percent)
+    first_pairs = scratch.write(_promising(first_pairs, prefixes, percent), "first-pairs")
+    first_links = _links(first_pairs, sets, named, percent, scratch, "first-links")
     # One link joins a set to a group, so the group's typical members are tried first.
-    grouped = _grouped(index, first_links)
+    grouped = _grouped(index, first_links, scratch, "grouped")
+    scratch.remove("index")
     typical = _opened(grouped, percent).groupBy("set_id", "group").agg(F.min("typical").alias("t")).select(
         F.col("set_id").alias("a"), F.col("t.set_id").alias("b"))
-    next_pairs = _written(_promising(typical, prefixes, percent), "pairs")
-    links = first_links.unionByName(_links(next_pairs, sets, named, percent))
+    next_pairs = scratch.write(_promising(typical, prefixes, percent), "next-pairs")
+    links = first_links.unionByName(_links(next_pairs, sets, named, percent, scratch, "next-links"))
 
-    grouped = _grouped(grouped, links)
+    grouped = _grouped(grouped, links, scratch, "regrouped")
+    scratch.remove("grouped")
     last_pairs = (
         _opened(grouped, percent).alias("q").join(grouped.alias("m"), ["token", "group"])
         .filter(_may_link("q", "m", percent))
         .select(F.col("q.set_id").alias("a"), F.col("m.set_id").alias("b")).distinct()
         .join(next_pairs, ["a", "b"], "left_anti")
     )
-    last_pairs = _written(_promising(last_pairs, prefixes, percent), "pairs")
-    components = connected_components(links.unionByName(_links(last_pairs, sets, named, percent)))
+    last_pairs = scratch.write(_promising(last_pairs, prefixes, percent), "last-pairs")
+    scratch.remove("regrouped", "prefixes")
+    components = connected_components(links.unionByName(
+        _links(last_pairs, sets, named, percent, scratch, "last-links")))
 
-    placed = _written(sets.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+    placed = scratch.write(sets.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "set_id", "first_doc", F.coalesce("component", "set_id").alias("component")), "placed")
     smallest = placed.groupBy("component").agg(F.min("first_doc").alias("component_id"))
     per_set = placed.join(smallest, "component").select("set_id", "component_id")
