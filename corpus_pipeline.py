@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookpulse.llm import decontaminate, line_dedup, ngram_join, packing, quality_model
@@ -21,21 +21,30 @@ from bookpulse.tables import read_table
 HAS_WORD = r"[^\x20\x09-\x0D]"
 
 
+def _set_aside(docs: DataFrame, added: set[str]) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with its columns that are called like ``added`` ones renamed, and its own columns from there."""
+    renamed = {name: f"input {name}" for name in docs.columns if name.lower() in added}
+    return docs.withColumnsRenamed(renamed), [
+        F.col(f"`{renamed.get(name, name)}`").alias(name) for name in docs.columns]
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that the compression classifier, learned from ``labels``, accepts."""
     model = quality_model.fit_quality_model(docs, read_table(spark, tables, "labels"))
-    return quality_model.score_quality(docs, model).filter(
-        F.col("quality_score") >= quality_model.DEFAULT_THRESHOLD).select(docs.columns)
+    unscored, own = _set_aside(docs, {"quality_score"})
+    return quality_model.score_quality(unscored, model).filter(
+        F.col("quality_score") >= quality_model.DEFAULT_THRESHOLD).select(own)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without lines that an earlier document holds; emptied ones go."""
-    kept = line_dedup.drop_repeated_lines(docs).filter(
+    uncounted, own = _set_aside(docs, {"n_lines", "n_dropped"})
+    kept = line_dedup.drop_repeated_lines(uncounted).filter(
         (F.col("n_dropped") == 0) | F.col("text").rlike(HAS_WORD))
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.when(F.col("n_dropped") == 0, F.col("n_chars")).otherwise(
             F.length("text").cast(docs.schema["n_chars"].dataType)))
-    return kept.select(docs.columns)
+    return kept.select(own)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
