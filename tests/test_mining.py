@@ -100,6 +100,14 @@ def test_close_copies_meet_among_loose_variants(spark):
     assert len(got) < 40 * len(variants)
 
 
+def test_shingles_of_near_duplicates_are_not_broadcast(spark):
+    silver = spark.createDataFrame([(f"R{i}", f"one body of review {i % 3}") for i in range(9)],
+                                   "review_id string, review_body string")
+    pairs = text.near_duplicate_pairs(silver)
+    assert pairs.count() == 6
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_global_ordinal_matches_sort(spark):
     df = spark.range(3000).select(F.col("id"), ((F.col("id") * 7919) % 1009).alias("k"))
     out = global_ordinal(df, [F.col("k"), F.col("id")], "pos", partitions=5)
