@@ -11,7 +11,7 @@ and the models can be sent to every task.
 
 The score is a calibrated confidence: the softmax of the cross-entropies,
 scaled by the square root of the text's length and by a factor fitted on
-training documents.  ``reject_below`` is the score under which predictions
+all training documents.  ``reject_below`` is the score under which predictions
 on these documents would miss the wanted precision.
 """
 
@@ -33,7 +33,7 @@ DISCOUNT = 0.75
 MIN_SHARE = 1e-6
 UNKNOWN = "und"
 PIECE_CHARS = 1 << 20          # characters worked on at a time
-CALIBRATION_DOCUMENTS = 4000
+SHARPNESS = np.geomspace(0.01, 100, 41)     # factors tried by the calibration
 PRECISION = 0.99
 _CHAR = 16                     # bits of a packed character
 
@@ -192,11 +192,54 @@ def _entropies(models: LanguageModels):
     return run
 
 
+def _calibrated(models: LanguageModels, measured: DataFrame) -> LanguageModels:
+    """``models`` with the sharpness of least loss and its threshold for the wanted precision.
+
+    ``measured`` has ``right``, ``chars`` and ``entropies`` of every training
+    document.  Losses are summed as whole millionths, so their order does not
+    matter.  Scores are counted by hundredths of the logarithm of what they
+    lack to 1, which bounds the table that is summed up.
+    """
+    def columns(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        entropies = batch["entropies"].flatten().to_numpy().reshape(batch.num_rows, -1)
+        return batch["right"].to_numpy(zero_copy_only=False), batch["chars"].to_numpy(), entropies
+
+    def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(SHARPNESS), np.int64)
+        for batch in filter(len, batches):
+            right, chars, entropies = columns(batch)
+            for i, sharpness in enumerate(SHARPNESS):
+                p = np.clip(confidence(entropies, chars, sharpness), 1e-6, 1 - 1e-6)
+                total[i] += np.rint(-1e6 * np.log(np.where(right, p, 1 - p))).astype(np.int64).sum()
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["i", "loss"])
+
+    summed = measured.mapInArrow(losses, "i long, loss long").groupBy("i").agg(F.sum("loss").alias("loss")).collect()
+    if not summed:
+        return models
+    sharpness = float(SHARPNESS[min((r["loss"], r["i"]) for r in summed)[1]])
+
+    def levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            right, chars, entropies = columns(batch)
+            lacking = np.maximum(1 - confidence(entropies, chars, sharpness), 1e-16)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.floor(-100 * np.log10(lacking)).astype(np.int64)), pa.array(right)], ["level", "right"])
+
+    counted = sorted(measured.mapInArrow(levels, "level long, right boolean").groupBy("level").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("right").alias("hits")).collect(), reverse=True)
+    n, hits = (np.cumsum([r[c] for r in counted]) for c in ("n", "hits"))
+    precise = np.flatnonzero(hits >= PRECISION * n)
+    reject_below = 0.0
+    if len(precise) and precise[-1] < len(counted) - 1:
+        reject_below = float(1 - 10 ** (-counted[precise[-1]]["level"] / 100))
+    return models._replace(sharpness=sharpness, reject_below=reject_below)
+
+
 def fit_language_models(labelled: DataFrame) -> LanguageModels:
     """Models of every ``lang`` in ``labelled``, counted over all its texts.
 
-    Rows without a language or text are skipped.  The calibration uses the
-    ``CALIBRATION_DOCUMENTS`` rows with the smallest text hash.
+    Rows without a language or text are skipped.  The scores are calibrated
+    on the same texts.
     """
     labelled = labelled.select("lang", "text").filter("lang IS NOT NULL AND text IS NOT NULL")
     counts = count_grams(labelled).checkpoint()
@@ -212,30 +255,13 @@ def fit_language_models(labelled: DataFrame) -> LanguageModels:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, entropies, chars in _entropies(models)(batches):
+            right = np.array(langs)[entropies.argmin(axis=1)] == np.array(batch["lang"].to_pylist())
             yield pa.RecordBatch.from_arrays(
-                [batch["lang"], pa.array(chars), pa.array(list(entropies), pa.list_(pa.float64()))],
-                ["lang", "chars", "entropies"])
-
-    order = F.xxhash64("text")
-    sample = labelled.withColumn("order", order).orderBy("order").limit(CALIBRATION_DOCUMENTS)
-    cut = sample.select("order").agg(F.max("order")).first()[0]
-    rows = labelled.filter(order <= cut).mapInArrow(
-        measure, "lang string, chars double, entropies array<double>").filter("chars > 0").toPandas()
-    if rows.empty:
-        return models
-    entropies, chars = np.stack(rows["entropies"]), rows["chars"].to_numpy()
-    right = np.array(langs)[entropies.argmin(axis=1)] == rows["lang"].to_numpy()
-
-    def loss(sharpness: float) -> float:
-        p = np.clip(confidence(entropies, chars, sharpness), 1e-6, 1 - 1e-6)
-        return -np.log(np.where(right, p, 1 - p)).mean()
-
-    sharpness = min(np.geomspace(0.01, 100, 41), key=loss)
-    score = confidence(entropies, chars, sharpness)
-    at = np.argsort(-score)
-    precise = np.flatnonzero(np.cumsum(right[at]) >= PRECISION * np.arange(1, len(at) + 1))
-    reject_below = score[at][precise[-1]] if len(precise) and precise[-1] < len(at) - 1 else 0.0
-    return models._replace(sharpness=float(sharpness), reject_below=float(reject_below))
+                [pa.array(right), pa.array(chars), pa.array(list(entropies), pa.list_(pa.float64()))],
+                ["right", "chars", "entropies"])
+
+    return _calibrated(models, labelled.mapInArrow(
+        measure, "right boolean, chars double, entropies array<double>").filter("chars > 0").checkpoint())
 
 
 def identify_language(documents: DataFrame, models: LanguageModels) -> DataFrame:
