@@ -52,7 +52,6 @@ HINTS = (r"(?i)(?:phone|tel|call|mobile|fax|card|visa|iban|account|ssn|passport|
          r"|address|telefon|konto|tarjeta|carte)")
 FAR = 2**31 - 1     # beyond every position in a text
 
-TRAINING_DOCUMENTS = 20_000   # bound of the sample the trees learn from
 PRECISION = 0.98
 
 
@@ -205,22 +204,18 @@ def calibrated_threshold(scored: DataFrame, precision: float = PRECISION) -> flo
     return best
 
 
-def fit_span_judge(documents: DataFrame, sample: int = TRAINING_DOCUMENTS,
-                   precision: float = PRECISION) -> SpanJudge | None:
-    """Boosted trees over proposals in at most ``sample`` documents.
+def fit_span_judge(documents: DataFrame, precision: float = PRECISION) -> SpanJudge | None:
+    """Boosted trees over the proposals in all ``documents``.
 
-    The sample holds the documents with the smallest hash of their id.
-    Returns None if the sample lacks positive or negative examples, or if no
-    threshold reaches the wanted precision; detection then keeps to the
-    checked formats.
+    Documents whose hashed id is divisible by four are held out to set the
+    threshold.  Returns None if there are no positive or no negative
+    examples, or if no threshold reaches the wanted precision; detection
+    then keeps to the checked formats.
     """
-    order = F.xxhash64("doc_id")
-    picked = documents.select("doc_id").filter("doc_id IS NOT NULL").orderBy(order).limit(sample)
     text = F.col("text")
     apart = F.filter(spans_apart(proposed_spans(text), F.col("checked")), lambda s: ~s["before"].rlike(HINTS))
     examples = (
-        documents.select("doc_id", "text").join(F.broadcast(picked.distinct()), "doc_id")
-        .filter(text.rlike("[0-9@]"))
+        documents.select("doc_id", "text").filter(text.rlike("[0-9@]"))
         .withColumn("checked", checked_spans(text))
         .select("doc_id", F.explode(F.concat(
             F.transform(F.flatten(F.transform("checked", rewritten)),
@@ -229,7 +224,7 @@ def fit_span_judge(documents: DataFrame, sample: int = TRAINING_DOCUMENTS,
         .select("doc_id", "example.label", F.array(*span_features(F.col("example.span"))).alias("f"))
     )
     table = examples.select("label", "f", array_to_vector("f").alias("features"),
-                            (F.pmod(order, F.lit(4)) == 0).alias("held_out")).checkpoint()
+                            (F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0).alias("held_out")).checkpoint()
     counts = {(r["held_out"], r["label"]) for r in table.select("held_out", "label").distinct().collect()}
     if not {(False, 0.0), (False, 1.0)} <= counts:
         return None
