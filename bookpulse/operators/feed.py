@@ -3,6 +3,8 @@ the latest-version merge and copy detection."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -129,6 +131,17 @@ def null_key_records(records: DataFrame) -> DataFrame:
     return records.filter(null_key_condition())
 
 
+def latest_versions_of(records: DataFrame, values: Sequence[str]) -> DataFrame:
+    """The merge key and only these ``values`` of each review's latest version.
+
+    Gives the rows of ``merge_latest(None, records)`` without carrying the
+    review texts through the shuffle and its sorts.
+    """
+    latest = F.max_by(F.struct(*values), F.struct("received_at", "line_id"))
+    return (records.filter(~null_key_condition()).groupBy(*UPSERT_KEY).agg(latest.alias("v"))
+            .select(*UPSERT_KEY, "v.*"))
+
+
 def merge_latest(table: DataFrame | None, records: DataFrame) -> DataFrame:
     """Merge records into the latest-version review table.
 

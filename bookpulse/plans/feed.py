@@ -228,8 +228,8 @@ def feed_upsert_latest_review(spark: SparkSession, base: str) -> DataFrame:
 
 
 def latest_feed_reviews(spark: SparkSession, base: str) -> DataFrame:
-    """The latest version of each feed review, computed without storing it."""
-    return feed_ops.merge_latest(None, feed_records(spark, base, keep=("line_id", "received_at")))
+    """Key and rating of each feed review's latest version, computed without storing it."""
+    return feed_ops.latest_versions_of(feed_records(spark, base, keep=("line_id", "received_at")), ["star_rating"])
 
 
 def stream_feed_dedup_batch(spark: SparkSession, base: str) -> DataFrame:

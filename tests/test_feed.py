@@ -241,3 +241,11 @@ def test_appends_of_other_types_widen_the_table(spark, tmp_path):
             spark.createDataFrame([(1, T0, line)], "line_id long, received_at timestamp, line string"), table)
     assert sorted((r["a"], r["b"]) for r in out.collect() if r["b"] is None) == [("1", None), ("3", None)]
     assert out.count() == 3
+
+
+def test_latest_ratings_equal_the_merge_without_its_texts(spark, sf001):
+    records = feed_plans.feed_records(spark, sf001, keep=("line_id", "received_at"))
+    ratings = feed_plans.latest_feed_reviews(spark, sf001)
+    merged = feed_ops.merge_latest(None, records).select(*feed_ops.UPSERT_KEY, "star_rating")
+    assert ratings.count() == merged.count() and ratings.exceptAll(merged).isEmpty()
+    assert "reviewText" not in ratings._jdf.queryExecution().optimizedPlan().toString().split("Generate")[0]
