@@ -3,8 +3,9 @@
 Reviewers and products get factors by alternating least squares over what was
 read, with more weight on what was rated well.  Every reviewer is then scored
 against every product in blocks: one task multiplies the factors of a block of
-reviewers and a block of products and keeps each reviewer's best few, so only
-those leave the task.
+reviewers and a block of products.  The products with the longest factors are
+scored first.  The few best of them set a floor for each reviewer, so that of
+all other scores only those above it are sorted and leave the task.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookpulse.operators.ordering import global_ordinal
@@ -49,17 +50,33 @@ def fit_factors(pairs: DataFrame, rank: int = 24, rounds: int = 12, seed: int =
                userCol="user", itemCol="item", ratingCol="weight").fit(pairs)
 
 
-def _blocks(factors: DataFrame, name: str) -> DataFrame:
-    """Factors in blocks of bounded size, one row each."""
+def _blocks(factors: DataFrame, name: str, block: Column | None = None) -> DataFrame:
+    """Factors in blocks of bounded size, one row each; by id unless ``block`` is given."""
     def pack(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values("id")
         return pd.DataFrame({name: [part["block"].iloc[0]], f"{name}_ids": [part["id"].to_numpy(np.int32).tobytes()],
                              f"{name}_factors": [np.stack(part["features"]).astype(np.float32).tobytes()]})
 
-    blocked = factors.select("id", "features", F.floor(F.col("id") / BLOCK).alias("block"))
+    blocked = factors.select("id", "features", (
+        F.floor(F.col("id") / BLOCK) if block is None else block).alias("block"))
     return blocked.groupBy("block").applyInPandas(pack, f"{name} long, {name}_ids binary, {name}_factors binary")
 
 
+def _scores(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Users, items and scores of a pair of blocks; pairs already seen score minus infinity."""
+    users, items = np.frombuffer(row.u_ids, np.int32), np.frombuffer(row.i_ids, np.int32)
+    scores = _matrix(row.u_factors, users) @ _matrix(row.i_factors, items).T
+    if row.seen_users is not None:
+        at = np.minimum(np.searchsorted(items, row.seen_items), len(items) - 1)
+        here = items[at] == row.seen_items
+        scores[np.searchsorted(users, np.asarray(row.seen_users)[here]), at[here]] = -np.inf
+    return users, items, scores
+
+
+def _matrix(factors: bytes, ids: np.ndarray) -> np.ndarray:
+    return np.frombuffer(factors, np.float32).reshape(len(ids), -1)
+
+
 def best_unseen(users: DataFrame, items: DataFrame, seen: DataFrame, k: int) -> DataFrame:
     """The ``k`` items with the highest product of factors per user, without the pairs in ``seen``.
 
@@ -67,27 +84,39 @@ def best_unseen(users: DataFrame, items: DataFrame, seen: DataFrame, k: int) ->
     and ``item``.  Of equal scores the smaller item id comes first.  Returns
     ``user``, ``item``, ``score`` and ``rank``.
     """
-    known = seen.groupBy(F.floor(F.col("user") / BLOCK).alias("u"), F.floor(F.col("item") / BLOCK).alias("i")).agg(
+    known = seen.groupBy(F.floor(F.col("user") / BLOCK).alias("u")).agg(
         F.collect_list("user").alias("seen_users"), F.collect_list("item").alias("seen_items"))
+    length = F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x)
+    longest = items.orderBy(length.desc(), "id").limit(BLOCK)
+
+    def floors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                ids, items_, scores = _scores(row)
+                floor = np.full(len(ids), -np.inf, np.float32)
+                if len(items_) >= k:
+                    # Scores of other blocks may be rounded otherwise, by less than this slack.
+                    slack = 1e-5 * np.linalg.norm(_matrix(row.u_factors, ids), axis=1) * np.linalg.norm(
+                        _matrix(row.i_factors, items_), axis=1).max()
+                    floor = np.partition(scores, len(items_) - k, axis=1)[:, len(items_) - k] - slack
+                yield pd.DataFrame({"u": [row.u], "floor": [floor.astype(np.float32).tobytes()]})
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                ids, items_ = np.frombuffer(row.u_ids, np.int32), np.frombuffer(row.i_ids, np.int32)
-                left = np.frombuffer(row.u_factors, np.float32).reshape(len(ids), -1)
-                right = np.frombuffer(row.i_factors, np.float32).reshape(len(items_), -1)
-                scores = (left @ right.T).astype(np.float64)
-                if row.seen_users is not None:
-                    scores[np.searchsorted(ids, row.seen_users), np.searchsorted(items_, row.seen_items)] = -np.inf
-                best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-                value = np.take_along_axis(scores, best, 1)
-                found = np.isfinite(value)
-                yield pd.DataFrame({"user": np.repeat(ids, found.sum(1)), "item": items_[best][found],
-                                    "score": value[found]})
-
-    # Every block of reviewers meets every block of products; a row is a whole block.
-    grid = _blocks(users, "u").crossJoin(_blocks(items, "i")).join(known, ["u", "i"], "left")
-    found = grid.repartition("u", "i").mapInPandas(score, "user int, item int, score double")
+                ids, items_, scores = _scores(row)
+                high = scores >= np.frombuffer(row.floor, np.float32)[:, None]
+                of_user, of_item = np.divmod(np.flatnonzero(high), len(items_))
+                value = scores[of_user, of_item].astype(np.float64)
+                found = pd.DataFrame({"user": ids[of_user], "item": items_[of_item], "score": value})[np.isfinite(value)]
+                yield found.sort_values(["user", "score", "item"], ascending=[True, False, True]).groupby("user").head(k)
+
+    readers = _blocks(users, "u").join(known, "u", "left").checkpoint()
+    floor = readers.crossJoin(_blocks(longest, "i", F.lit(0))).mapInPandas(floors, "u long, floor binary")
+    # Every block of reviewers meets every block of products, without a shuffle of the pairs.
+    # Both sides are read once for each partition of the other, so they are written first.
+    grid = readers.join(floor, "u").checkpoint().hint("shuffle_replicate_nl").crossJoin(_blocks(items, "i").checkpoint())
+    found = grid.mapInPandas(score, "user int, item int, score double")
     order = Window.partitionBy("user").orderBy(F.desc("score"), "item")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
 

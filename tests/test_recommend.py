@@ -53,6 +53,8 @@ def test_best_unseen_equals_full_scores_across_blocks(spark, monkeypatch):
     expected = {(u, rank + 1, i) for u in range(20) for rank, i in enumerate(
         [i for i in np.argsort(-scores[u]) if (u, i) not in seen][:5])}
     assert {(r["user"], r["rank"], r["item"]) for r in got.collect()} == expected
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression" not in plan      # pairs of blocks are not shuffled
 
 
 def test_no_reviews_give_no_recommendations(spark, tmp_path):
