@@ -10,7 +10,7 @@ split is the same whatever the partitioning.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, StopWordsRemover, VectorAssembler
@@ -19,7 +19,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bookpulse.session import checkpoint_base
+from bookpulse.session import checkpoint_base, run_dir
+from bookpulse.sources.parquet import parquet_overwrite, parquet_scan
 
 HELD_OUT_RULE = r"[0-6]\z"
 
@@ -34,6 +35,13 @@ def review_text(headline: Column, body: Column) -> Column:
     return F.concat_ws(" ", F.coalesce(headline, F.lit("")), F.coalesce(body, F.lit("")))
 
 
+def _written_once(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` as a Parquet table of this run, of which later steps read only the columns they use."""
+    path = run_dir(rows.sparkSession, name)
+    parquet_overwrite(rows, path)
+    return parquet_scan(rows.sparkSession, path)
+
+
 def _text_stages(input_col: str, features: str, num_features: int) -> list:
     """Lower-case word tokens hashed into ``num_features`` term counts.
 
@@ -47,6 +55,20 @@ def _text_stages(input_col: str, features: str, num_features: int) -> list:
     ]
 
 
+def _fit_on_vectors(featurizer: PipelineModel, regression: Estimator, train: DataFrame, label: Column,
+                    name: str) -> PipelineModel:
+    """``featurizer`` followed by ``regression``, fitted to ``label``.
+
+    A regression reads its rows several times, so their vectors are written
+    once and the texts are split into words only for that.  The vectors go
+    without the assembler's description of every single column, which each
+    task of each training step would have to load.
+    """
+    vectors = featurizer.transform(train).select(
+        F.col("features").alias("features", metadata={}), label.alias("label"))
+    return PipelineModel(stages=[*featurizer.stages, regression.fit(_written_once(vectors, name))])
+
+
 def rejection_training_rows(silver: DataFrame) -> DataFrame:
     """Rated rows with a body, labelled ``rejected`` = rating <= 2."""
     r = F.col("star_rating")
@@ -59,12 +81,10 @@ def rejection_training_rows(silver: DataFrame) -> DataFrame:
 
 def fit_rejection_classifier(train: DataFrame, num_features: int = 1 << 16) -> PipelineModel:
     """Logistic regression on hashed headline and body word counts."""
-    pipeline = Pipeline(stages=[
-        *_text_stages("text", "features", num_features),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=30,
-                           regParam=0.01, elasticNetParam=0.0),
-    ])
-    return pipeline.fit(train.withColumn("label", F.col("rejected").cast("double")))
+    featurizer = PipelineModel(stages=_text_stages("text", "features", num_features))
+    regression = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30,
+                                    regParam=0.01, elasticNetParam=0.0)
+    return _fit_on_vectors(featurizer, regression, train, F.col("rejected").cast("double"), "rejection-vectors")
 
 
 def score_rejections(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -94,14 +114,14 @@ def helpful_votes_rows(silver: DataFrame) -> DataFrame:
 
 def fit_helpful_votes(train: DataFrame, num_features: int = 1 << 16) -> PipelineModel:
     """Linear regression of log(1 + helpful votes) on text, rating and flags."""
-    pipeline = Pipeline(stages=[
+    featurizer = PipelineModel(stages=[
         *_text_stages("text", "_text_vec", num_features),
         VectorAssembler(inputCols=["_text_vec", "rating", "unrated", "verified", "vine_flag",
                                    "log_chars"], outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="label", maxIter=100,
-                         regParam=0.05, elasticNetParam=0.0),
     ])
-    return pipeline.fit(train.withColumn("label", F.log1p("helpful_votes")))
+    regression = LinearRegression(featuresCol="features", labelCol="label", maxIter=100,
+                                  regParam=0.05, elasticNetParam=0.0)
+    return _fit_on_vectors(featurizer, regression, train, F.log1p("helpful_votes"), "helpful-votes-vectors")
 
 
 def score_helpful_votes(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -180,6 +180,27 @@ def test_topics_follow_rare_and_short_words(spark):
         assert leading[side.pop()] == set(subject.split())
 
 
+@pytest.mark.parametrize("rows_of, fit", [
+    (learn.rejection_training_rows, learn.fit_rejection_classifier),
+    (learn.helpful_votes_rows, learn.fit_helpful_votes)])
+def test_text_models_split_each_text_once(spark, rows_of, fit):
+    # Reviews made up for the test.
+    reviews = [(f"R{i}", 1 + i % 5, i % 7, "Y", "N", None, f"a {'dull' if i % 5 < 2 else 'fine'} book {i}")
+               for i in range(40)]
+    silver = spark.createDataFrame(reviews, "review_id string, star_rating int, helpful_votes int, "
+                                   "verified_purchase string, vine string, review_headline string, review_body string")
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    model = fit(rows_of(silver).withColumn("text", counted("text")))
+    assert read.value == len(reviews)
+    assert model.transform(rows_of(silver)).select("prediction").distinct().count() > 1
+
+
 @pytest.mark.parametrize("name", ["helpful_votes_predictor"])
 def test_regressor_scores_held_out_rows(spark, sf001, name):
     out = mining.helpful_votes_predictor(spark, sf001)
