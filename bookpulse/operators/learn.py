@@ -19,7 +19,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bookpulse.session import checkpoint_base, run_dir
+from bookpulse.session import run_dir
 from bookpulse.sources.parquet import parquet_overwrite, parquet_scan
 
 HELD_OUT_RULE = r"[0-6]\z"
@@ -142,24 +142,25 @@ def topic_clusters(silver: DataFrame, topics: int = 8, top_words: int = 8, max_i
     and weight.  A topic's leading words are those that most exceed the
     number of its reviews expected to hold them by their share of all reviews.
     """
-    checkpoint_base(silver.sparkSession)
     docs = silver.filter(F.col("review_id").isNotNull()).select(
         "review_id", review_text(F.col("review_headline"), F.col("review_body")).alias("text"))
     tokens = RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True)
     telling = StopWordsRemover(inputCol="tokens", outputCol="telling")
     words = telling.transform(tokens.transform(docs)).select(
         "review_id", F.when(F.size("telling") > 0, F.col("telling")).otherwise(F.col("tokens")).alias("words"))
-    counted = HashingTF(inputCol="words", outputCol="counts", numFeatures=num_features).transform(
-        words).checkpoint(eager=True)
+    counted = _written_once(
+        HashingTF(inputCol="words", outputCol="counts", numFeatures=num_features).transform(words), "topic-counts")
     worded = counted.filter(F.size("words") > 0)
-    worded = IDF(inputCol="counts", outputCol="features").fit(worded).transform(worded)
+    # Every mini-batch is drawn in a pass over all reviews, which should read their final vectors and nothing else.
+    worded = _written_once(
+        IDF(inputCol="counts", outputCol="features").fit(worded).transform(worded).drop("counts"), "topic-vectors")
     # A light prior and early large steps, since the few mini-batches must outweigh the random start.
     model = LDA(k=topics, maxIter=max_iter, seed=seed, optimizer="online", learningOffset=10.0,
-                topicConcentration=0.01, topicDistributionCol="shares").fit(worded)
+                topicConcentration=0.01, topicDistributionCol="shares").fit(worded.select("features"))
     shares = vector_to_array("shares")
-    placed = model.transform(worded).select(
+    placed = _written_once(model.transform(worded).select(
         "review_id", "words", (F.array_position(shares, F.array_max(shares)) - 1).cast("int").alias("topic"),
-        F.array_max(shares).alias("topic_weight")).checkpoint(eager=True)
+        F.array_max(shares).alias("topic_weight")), "topic-reviews")
     without = counted.filter(F.size("words") == 0).select(
         "review_id", F.lit(None).cast("int").alias("topic"), F.lit(None).cast("double").alias("topic_weight"))
     return placed.drop("words").unionByName(without), _leading_words(placed, top_words)

@@ -180,6 +180,22 @@ def test_topics_follow_rare_and_short_words(spark):
         assert leading[side.pop()] == set(subject.split())
 
 
+def test_topic_training_reads_vectors_only(spark, monkeypatch):
+    # Reviews made up for the test.
+    silver = spark.createDataFrame([(f"R{i}", None, f"{'sea ship' if i % 2 else 'ox farm'} {i}") for i in range(40)],
+                                   "review_id string, review_headline string, review_body string")
+    plans = []
+    fit = learn.LDA.fit
+
+    def planned(lda, rows):
+        plans.append(rows.select("features")._jdf.queryExecution().executedPlan().toString())
+        return fit(lda, rows)
+
+    monkeypatch.setattr(learn.LDA, "fit", planned)
+    assert learn.topic_clusters(silver, topics=2, max_iter=2)[0].count() == 40
+    assert len(plans) == 1 and "ReadSchema: struct<features:" in plans[0] and "UDF" not in plans[0]
+
+
 @pytest.mark.parametrize("rows_of, fit", [
     (learn.rejection_training_rows, learn.fit_rejection_classifier),
     (learn.helpful_votes_rows, learn.fit_helpful_votes)])
